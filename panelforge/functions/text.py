@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 WHITESPACE = ("\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
               "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}")
 
+WHITESPACE_CHARS = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+                    + "".join(chr(c) for c in range(0x2000, 0x200B))
+                    + "\u2028\u2029\u202f\u205f\u3000")
+
 # Whole-field texts a CSV reader of the reference's stack turns into missing
 # values (case-sensitive, untrimmed).
 MISSING_TOKENS = ["", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "-NaN", "-nan",
@@ -45,21 +49,20 @@ def symbols_to_space(c, allowed: str = "a-zA-Z" + WHITESPACE) -> Column:
 
 def strip_whitespace(c) -> Column:
     """Remove leading and trailing whitespace of every kind (``trim`` keeps tabs)."""
-    return F.regexp_replace(_col(c), f"^[{WHITESPACE}]+|[{WHITESPACE}]+$", "")
+    return F.btrim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def title_case(c) -> Column:
     """Upper-case a letter at the start or after a non-letter; lower-case the rest.
 
-    ``initcap`` only breaks words at spaces ("J.smith"); this breaks them at any
-    non-letter ("J.Smith"), as Python's ``str.title`` does for ASCII letters.
+    ``initcap`` only starts words after a space ("J.smith"); this starts them
+    after any non-letter ("J.Smith"), as Python's ``str.title`` does for ASCII
+    letters.  One space is inserted after every non-letter other than a
+    space, ``initcap`` runs, and exactly those inserted spaces are removed.
+    Plain string functions, so the whole expression stays in generated code.
     """
-    chars = F.split(_col(c), "(?!^)")
-    cased = F.transform(
-        chars,
-        lambda x, i: F.when((i == 0) | ~F.element_at(chars, i).rlike("^[A-Za-z]$"), F.upper(x))
-        .otherwise(F.lower(x)))
-    return F.when(_col(c).isNotNull(), F.array_join(cased, ""))
+    spaced = F.regexp_replace(_col(c), "([^A-Za-z ])", "$1 ")
+    return F.regexp_replace(F.initcap(spaced), "([^A-Za-z ]) ", "$1")
 
 
 def scrub_digits(c) -> Column:

@@ -19,6 +19,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BLOCK_ROWS = 16384
+MIN_BLOCK_ROWS = 1024
+BLOCKS_PER_PARTITION = 4
+
+
+def auto_block_rows(df: DataFrame, position: str = "line_no", partitions: int | None = None) -> int:
+    """Block size giving about ``BLOCKS_PER_PARTITION`` blocks per shuffle partition.
+
+    Reads one column (the largest position).  Tying the block count to the
+    partition count keeps every task busy and bounds the per-key carry tables
+    by a few rows per partition, whatever the data volume.
+    """
+    from panelforge.session import shuffle_partitions
+    parts = partitions or shuffle_partitions(df.sparkSession)
+    top = df.agg(F.max(F.col(position))).first()[0] or 0
+    return max(MIN_BLOCK_ROWS, int(top) // (parts * BLOCKS_PER_PARTITION) + 1)
 
 
 def with_block(df: DataFrame, position: str = "line_no", block_rows: int = DEFAULT_BLOCK_ROWS,
@@ -29,9 +44,16 @@ def with_block(df: DataFrame, position: str = "line_no", block_rows: int = DEFAU
     return df.withColumn(name, F.expr(f"`{position}` div {int(block_rows)}"))
 
 
-def partition_by_block(df: DataFrame, block: tuple[str, ...] = ("src", "_blk")) -> DataFrame:
-    """The one exchange of the big table: whole blocks land in one task."""
-    return df.repartition(*[F.col(c) for c in block])
+def partition_by_block(df: DataFrame, block: tuple[str, ...] = ("src", "_blk"),
+                       partitions: int | None = None) -> DataFrame:
+    """The one exchange of the big table: whole blocks land in one task.
+
+    The partition count is pinned (the session's shuffle partitions by
+    default) so adaptive coalescing cannot fold the blocks into a few tasks.
+    """
+    from panelforge.session import shuffle_partitions
+    n = partitions or shuffle_partitions(df.sparkSession)
+    return df.repartition(n, *[F.col(c) for c in block])
 
 
 def key_match(left: DataFrame, right: DataFrame, key: str | None, rkey: str | None,

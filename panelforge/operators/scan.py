@@ -161,21 +161,28 @@ def _carry_names(r: ScanRequest) -> list[str]:
     return names
 
 
-def scan_apply(local: DataFrame, ctx: DataFrame, r: ScanRequest) -> DataFrame:
-    """Join the carries onto the rows and combine them with the local windows."""
+def scan_unpack(joined: DataFrame, r: ScanRequest) -> DataFrame:
+    """Pick the row's own entry from packed carries (segments finer than blocks)."""
     scan = r.scan
-    joined = join_context(local, ctx, scan.key, tuple(scan.block), null_safe=scan.null_group)
-    if scan.extra:
-        def match(x):
-            cond = None
-            for c in scan.extra:
-                term = x[c].eqNullSafe(F.col(c))
-                cond = term if cond is None else cond & term
-            return cond
-        pe = r.n("pe")
-        joined = joined.withColumn(pe, F.element_at(F.filter(r.n("pk"), match), 1))
-        joined = joined.withColumns({c: F.col(pe)[c] for c in _carry_names(r)}).drop(r.n("pk"), pe)
+    if not scan.extra:
+        return joined
+
+    def match(x):
+        cond = None
+        for c in scan.extra:
+            term = x[c].eqNullSafe(F.col(c))
+            cond = term if cond is None else cond & term
+        return cond
 
+    pe = r.n("pe")
+    joined = joined.withColumn(pe, F.element_at(F.filter(r.n("pk"), match), 1))
+    return joined.withColumns({c: F.col(pe)[c] for c in _carry_names(r)}).drop(r.n("pk"), pe)
+
+
+def scan_finish(joined: DataFrame, r: ScanRequest) -> DataFrame:
+    """Combine local windows with joined carries into the output columns."""
+    scan = r.scan
+    joined = scan_unpack(joined, r)
     outs: dict[str, Column] = {}
     for out in r.ffill:
         outs[out] = F.coalesce(F.col(r.n(f"lf_{out}")), F.col(r.n(f"cf_{out}")))
@@ -198,6 +205,20 @@ def scan_apply(local: DataFrame, ctx: DataFrame, r: ScanRequest) -> DataFrame:
     return joined.withColumns(outs).drop(*temp)
 
 
+def merge_contexts(contexts: list[DataFrame], keys: list[str]) -> DataFrame:
+    """Full-outer merge of context tables that share their (key, block) columns."""
+    out = contexts[0]
+    for ctx in contexts[1:]:
+        out = out.join(ctx, keys, "full")
+    return out
+
+
+def scan_apply(local: DataFrame, ctx: DataFrame, r: ScanRequest) -> DataFrame:
+    """Join the carries onto the rows and combine them with the local windows."""
+    joined = join_context(local, ctx, r.scan.key, tuple(r.scan.block), null_safe=r.scan.null_group)
+    return scan_finish(joined, r)
+
+
 def scan_columns(df: DataFrame, scan: Scan, ffill: dict[str, str] | None = None,
                  bfill: dict[str, str] | None = None, rownum: str | None = None,
                  interp: dict[str, str] | None = None, tag: str = "s") -> DataFrame:

@@ -25,11 +25,20 @@ from panelforge.functions.text import (
     WHITESPACE, keep_chars, scrub_decimal, scrub_digits, scrub_signed_digits,
     strip_whitespace, symbols_to_space, title_case,
 )
-from panelforge.operators.blocks import DEFAULT_BLOCK_ROWS, attach_per_key, partition_by_block, segments, with_block
-from panelforge.operators.scan import Scan, ScanRequest, scan_apply, scan_context, scan_local
+from panelforge.operators.blocks import (
+    DEFAULT_BLOCK_ROWS, auto_block_rows, join_context, partition_by_block, with_block,
+)
+from panelforge.operators.scan import (
+    Scan, ScanRequest, merge_contexts, scan_apply, scan_context, scan_finish, scan_local,
+)
+from pyspark import StorageLevel
+
 from panelforge.operators.stats import group_medians, group_modes
+from panelforge.session import ensure_checkpoint_dir
 
 KEY = "customer_id"
+# Raw fields still needed after parsing.
+KEEP_RAW = ("src", "line_no", "id", KEY, "month", "type_of_loan", "credit_score")
 PROFILES = ("as_coded", "as_documented")
 BLOCK = ("src", "_blk")
 ARRIVAL = Scan(KEY)
@@ -104,6 +113,25 @@ def prepare(raw: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     return partition_by_block(df, BLOCK)
 
 
+def parsed_blocks(raw: DataFrame, profile: str, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Parsed rows, exchanged once by block and checkpointed for the many branches.
+
+    Every context table and the row chain read this one materialised copy,
+    which keeps its (source, block) partitioning, so no branch parses or
+    shuffles the rows again.  The checkpoint lives in the shared checkpoint
+    folder, so a lost executor costs no recomputation from the raw files.
+    """
+    ensure_checkpoint_dir(raw.sparkSession)
+    p = parse_fields(prepare(raw, block_rows), profile)
+    keep = [c for c in p.columns if c in KEEP_RAW or c.startswith("_") or c in STAGES["plain"]]
+    # Persist first so the checkpoint writes what the count computed, instead
+    # of computing the rows a second time.
+    p = p.select(*keep).persist(StorageLevel.MEMORY_AND_DISK)
+    stored = p.checkpoint(eager=True)
+    p.unpersist()
+    return stored
+
+
 def parse_fields(df: DataFrame, profile: str = "as_coded") -> DataFrame:
     """Row-level scrubbing and parsing: the values that later vote, fill or pass through."""
     _check_profile(profile)
@@ -145,7 +173,7 @@ def _needs(parts: set[str], *names: str) -> bool:
 
 
 def bronze_columns(raw: DataFrame, profile: str = "as_coded", parts=None,
-                   block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                   block_rows: int | None = None) -> DataFrame:
     """The cleaning, limited to the stages in ``parts`` (all by default).
 
     Returns every input column plus the output columns of the chosen stages
@@ -155,8 +183,8 @@ def bronze_columns(raw: DataFrame, profile: str = "as_coded", parts=None,
     _check_profile(profile)
     documented = profile == "as_documented"
     parts = set(STAGES) if parts is None else set(parts)
-    p = parse_fields(prepare(raw, block_rows), profile)
-    seg = segments(p, KEY, BLOCK)
+    block_rows = block_rows or auto_block_rows(raw, "line_no")
+    p = parsed_blocks(raw, profile, block_rows)
     key_ok = F.col(KEY).isNotNull()
 
     # Per-customer modes and medians of the parsed values.
@@ -208,15 +236,18 @@ def bronze_columns(raw: DataFrame, profile: str = "as_coded", parts=None,
         if _needs(parts, "ages"):
             requests.append(ScanRequest(CALENDAR, ffill={"_f_age": "_v_age"}, bfill={"_b_age": "_v_age"}, tag="c"))
 
+    # All per-customer context (scan carries and per-key stats) is merged
+    # into one table keyed by (customer, source, block): one join of the rows.
     local = p
     for r in requests:
         local = scan_local(local, r)
-    contexts = [scan_context(local, r) for r in requests]
-    df = local
-    for r, ctx in zip(requests, contexts):
-        df = scan_apply(df, ctx, r)
+    seg = p.where(F.col(KEY).isNotNull()).groupBy(KEY, *BLOCK).agg(F.count(F.lit(1)).alias("_seg_rows"))
+    contexts = [seg.select(KEY, *BLOCK)] + [scan_context(local, r) for r in requests]
     if per_key is not None:
-        df = attach_per_key(df, per_key, KEY, BLOCK, seg=seg)
+        contexts.append(seg.select(KEY, *BLOCK).join(per_key, KEY, "inner"))
+    df = join_context(local, merge_contexts(contexts, [KEY, *BLOCK]), KEY, BLOCK)
+    for r in requests:
+        df = scan_finish(df, r)
 
     # Fills that finish the varying fields and the late-payment counts.
     if fill_cols:
@@ -235,7 +266,7 @@ def bronze_columns(raw: DataFrame, profile: str = "as_coded", parts=None,
     if _needs(parts, "late"):
         df = df.withColumn("_r_late", null_out_of_range(F.col("_g_late"), *LATE_RANGE))
         late_med = group_medians(df, KEY, {"_d_late": F.col("_r_late")})
-        df = attach_per_key(df, late_med, KEY, BLOCK, seg=seg)
+        df = join_context(df, seg.select(KEY, *BLOCK).join(late_med, KEY, "inner"), KEY, BLOCK)
         out["Numero_de_Pagamentos_Atrasados"] = F.when(
             key_ok, to_nullable_int(F.coalesce(F.col("_r_late"), F.col("_d_late"), F.lit(0.0)))
         ).otherwise(F.lit(0).cast("long"))
@@ -273,7 +304,7 @@ def bronze_columns(raw: DataFrame, profile: str = "as_coded", parts=None,
 
 
 def stage_columns(raw: DataFrame, stages: list[str], profile: str = "as_coded",
-                  block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                  block_rows: int | None = None) -> DataFrame:
     """(src, line_no) plus the output columns of the given stages."""
     df = bronze_columns(raw, profile, stages, block_rows)
     cols = [c for s in stages for c in STAGES[s]]
@@ -283,7 +314,7 @@ def stage_columns(raw: DataFrame, stages: list[str], profile: str = "as_coded",
 
 
 def clean_panel(raw: DataFrame, profile: str = "as_coded",
-                block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                block_rows: int | None = None) -> DataFrame:
     """Stacked raw rows to the bronze table: one row per input row, 30 columns."""
     df = bronze_columns(raw, profile, None, block_rows)
     return df.select(*[F.col(n).cast(t).alias(n) for n, t in BRONZE_COLUMNS])
