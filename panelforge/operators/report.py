@@ -20,7 +20,7 @@ def _c(c) -> Column:
 def exact_mean(c) -> Column:
     """Mean of money values (2 places) summed exactly, as double."""
     x = _c(c).cast(MONEY)
-    return (F.sum(x) / F.count(x)).cast("double")
+    return F.sum(x).cast("double") / F.count(x)
 
 
 def exact_sum(c) -> Column:

@@ -11,7 +11,7 @@ from panelforge.functions.codes import MONTHS
 from panelforge.functions.numeric import NUMBER_PATTERN
 from panelforge.functions.text import MISSING_TOKENS, WHITESPACE
 from panelforge.plans.credit import (
-    BEHAVIOUR_CHARS, BRONZE_COLUMNS, DEFAULT_BEHAVIOUR, MIX_CHARS, NAME_CHARS, NO_LOAN,
+    BEHAVIOUR_CHARS, BRONZE_COLUMNS, DEFAULT_BEHAVIOUR, MIX_CHARS, NAME_CHARS, NO_LOAN, STAGES,
 )
 from panelforge.sources.extracts import RAW_FIELDS
 
@@ -140,13 +140,17 @@ ab_{col} AS (SELECT *,
   FROM pos_{col})"""
 
 
-def clean_panel_sql(profile: str = "as_coded") -> str:
-    """The bronze table of one profile as a DuckDB query."""
+def clean_ctes(profile: str = "as_coded", raw_sql: str = RAW_SQL) -> list[str]:
+    """CTEs ending in ``bronze``: the cleaned table of one profile over ``raw_sql``.
+
+    Intermediate CTEs: ``raw``, ``p`` (parsed values), the per-customer modes
+    ``m_*`` and medians ``d_*``.
+    """
     documented = profile == "as_documented"
     arrival = "src, line_no"
     calendar = "mo, src, line_no"
     fill_order = calendar if documented else arrival
-    ctes = [f"raw AS ({RAW_SQL})", f"p0 AS ({_parsed(profile)})",
+    ctes = [f"raw AS ({raw_sql})", f"p0 AS ({_parsed(profile)})",
             f"p AS (SELECT *, {_title('name_k')} AS v_name FROM p0)"]
     for col, alias in [("v_name", "m_name"), ("v_ssn", "m_ssn"), ("v_occ", "m_occ"), ("v_mix", "m_mix"),
                        ("credit_score", "m_score"), ("v_accounts", "m_accounts"), ("v_rate", "m_rate"),
@@ -202,7 +206,26 @@ def clean_panel_sql(profile: str = "as_coded") -> str:
     }
     types = {"int": "INTEGER", "bigint": "BIGINT", "double": "DOUBLE", "string": "VARCHAR"}
     select = ", ".join(f"CAST({exprs[n]} AS {types[t]}) AS {n}" for n, t in BRONZE_COLUMNS)
-    return "WITH " + ",\n".join(ctes) + f"\nSELECT {select} FROM ag {joins}"
+    ctes.append(f"bronze AS (SELECT {select}, mo FROM ag {joins})")
+    return ctes
+
+
+def with_bronze(select_sql: str, profile: str = "as_coded", raw_sql: str = RAW_SQL, extra: list[str] = ()) -> str:
+    """A query over the cleaning's CTEs (``bronze``, ``p``, ``raw`` ...)."""
+    return "WITH " + ",\n".join(clean_ctes(profile, raw_sql) + list(extra)) + "\n" + select_sql
+
+
+_BRONZE_COLS = ", ".join(n for n, _ in BRONZE_COLUMNS)
+
+
+def clean_panel_sql(profile: str = "as_coded", raw_sql: str = RAW_SQL) -> str:
+    """The bronze table of one profile as a DuckDB query."""
+    return with_bronze(f"SELECT {_BRONZE_COLS} FROM bronze", profile, raw_sql)
+
+
+def stage_sql(columns: list[str], profile: str = "as_coded") -> str:
+    """(src, line_no) and some bronze columns."""
+    return with_bronze("SELECT src, line_no, " + ", ".join(columns) + " FROM bronze", profile)
 
 
 CLEAN_PANEL_SQL = clean_panel_sql("as_coded")
@@ -210,3 +233,7 @@ CLEAN_PANEL_SQL = clean_panel_sql("as_coded")
 
 CLEAN_PANEL_DOCUMENTED_SQL = clean_panel_sql("as_documented")
 """clean_panel_documented: the bronze table following the written intent."""
+
+STAGE_SQL = {stage: stage_sql(cols) for stage, cols in STAGES.items()}
+"""Each cleaning stage's columns: plain, text, numbers, varying, credit, late,
+cards, ages, balances, behaviour, loans."""

@@ -1,11 +1,65 @@
-"""Reference SQL by query name (DuckDB dialect), for the test suite."""
+"""Reference SQL by query name (DuckDB dialect), for the test suite.
+
+Every statement reads views named after the tables (``credit_train``,
+``credit_test``, ``credit_updates``) and states what the job of the same
+name returns.
+"""
 
 from __future__ import annotations
 
-from panelforge.plans.credit_sql import CLEAN_PANEL_DOCUMENTED_SQL, CLEAN_PANEL_SQL, RAW_SQL
+from panelforge.plans import audits_sql as A
+from panelforge.plans import layers_sql as L
+from panelforge.plans import reports_sql as R
+from panelforge.plans import updates_sql as U
+from panelforge.plans.credit_sql import CLEAN_PANEL_DOCUMENTED_SQL, CLEAN_PANEL_SQL, RAW_SQL, STAGE_SQL
 
 REFERENCE_SQL = {
     "ingest_raw_extracts": RAW_SQL,
+    "parse_plain_fields": STAGE_SQL["plain"],
+    "impute_stable_text": STAGE_SQL["text"],
+    "impute_stable_numbers": STAGE_SQL["numbers"],
+    "fill_varying_fields": STAGE_SQL["varying"],
+    "interpolate_credit_history": STAGE_SQL["credit"],
+    "repair_late_payments": STAGE_SQL["late"],
+    "repair_card_counts": STAGE_SQL["cards"],
+    "repair_ages": STAGE_SQL["ages"],
+    "median_fill_balances": STAGE_SQL["balances"],
+    "behaviour_mode_fill": STAGE_SQL["behaviour"],
+    "loan_consistency_rules": STAGE_SQL["loans"],
     "clean_panel": CLEAN_PANEL_SQL,
     "clean_panel_documented": CLEAN_PANEL_DOCUMENTED_SQL,
+    "chronological_panel": L.CHRONOLOGICAL_PANEL_SQL,
+    "personal_table": L.PERSONAL_TABLE_SQL,
+    "banking_table": L.BANKING_TABLE_SQL,
+    "full_refresh": L.FULL_REFRESH_SQL,
+    "layer_csv_roundtrip": L.BANKING_TABLE_SQL,
+    "dimension_fact_join": L.DIMENSION_FACT_JOIN_SQL,
+    "latest_banking_snapshot": L.LATEST_BANKING_SNAPSHOT_SQL,
+    "distinct_customers": R.DISTINCT_CUSTOMERS_SQL,
+    "score_class_distribution": R.SCORE_CLASS_DISTRIBUTION_SQL,
+    "mean_income_by_score": R.MEAN_INCOME_BY_SCORE_SQL,
+    "grain_safe_income_rollup": R.GRAIN_SAFE_INCOME_ROLLUP_SQL,
+    "score_dashboard": R.SCORE_DASHBOARD_SQL,
+    "score_by_month": R.SCORE_BY_MONTH_SQL,
+    "late_payment_histogram": R.LATE_PAYMENT_HISTOGRAM_SQL,
+    "band_maximum": R.BAND_MAXIMUM_SQL,
+    "band_persistence": R.BAND_PERSISTENCE_SQL,
+    "outlier_cutoff_profile": R.OUTLIER_CUTOFF_PROFILE_SQL,
+    "inconsistent_loan_rows": R.INCONSISTENT_LOAN_ROWS_SQL,
+    "raw_column_profile": A.RAW_COLUMN_PROFILE_SQL,
+    "duplicate_customer_months": A.DUPLICATE_CUSTOMER_MONTHS_SQL,
+    "panel_completeness": A.PANEL_COMPLETENESS_SQL,
+    "score_label_changes": A.SCORE_LABEL_CHANGES_SQL,
+    "personal_field_conflicts": A.PERSONAL_FIELD_CONFLICTS_SQL,
+    "validate_raw_extracts": A.VALIDATE_RAW_EXTRACTS_SQL,
+    "mode_overwrite_audit": A.MODE_OVERWRITE_AUDIT_SQL,
+    "cross_customer_fills": A.CROSS_CUSTOMER_FILLS_SQL,
+    "profile_differences": A.PROFILE_DIFFERENCES_SQL,
+    "apply_raw_updates": U.APPLY_RAW_UPDATES_SQL,
+    "out_of_order_updates": U.OUT_OF_ORDER_UPDATES_SQL,
+    "stream_latest_updates": U.STREAM_LATEST_UPDATES_SQL,
+    "stream_update_volume": U.STREAM_UPDATE_VOLUME_SQL,
+    "stream_ingest_extracts": RAW_SQL,
+    "incremental_customer_refresh": U.INCREMENTAL_CUSTOMER_REFRESH_SQL,
+    "personal_changes_after_updates": U.PERSONAL_CHANGES_AFTER_UPDATES_SQL,
 }
