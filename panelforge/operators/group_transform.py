@@ -54,14 +54,16 @@ def group_transform(df: DataFrame, key: str, value: str, out: str,
     names = [f.name for f in schema.fields]
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(list(within), kind="stable").reset_index(drop=True)
-        if pdf[key].isna().all():
-            pdf[out] = None
-        else:
-            g_all = pdf["_g_all"].iloc[0]
-            g_pre = pdf["_g_pre"].iloc[0]
-            pdf[out] = fn(pdf[value], dict(g_all) if g_all is not None else {},
-                          dict(g_pre) if g_pre is not None else {}).reset_index(drop=True)
+        pdf = pdf.sort_values([key, *within], kind="stable").reset_index(drop=True)
+        result = pd.Series([None] * len(pdf), dtype=object)
+        keyed = pdf[pdf[key].notna()]
+        for _, rows in keyed.groupby(key, sort=False):
+            g_all, g_pre = rows["_g_all"].iloc[0], rows["_g_pre"].iloc[0]
+            values = fn(rows[value].reset_index(drop=True), dict(g_all) if g_all is not None else {},
+                        dict(g_pre) if g_pre is not None else {})
+            result.iloc[rows.index] = list(values)
+        pdf[out] = result
         return pdf[names]
 
-    return rows.groupBy(key, *block).applyInPandas(run, schema)
+    # One pandas call per arrival block (bounded rows), looping over its entities.
+    return rows.groupBy(*block).applyInPandas(run, schema)

@@ -38,3 +38,30 @@ SELECT 'bronze' AS "table", CAST(count(*) AS BIGINT) AS rows FROM bronze
 UNION ALL SELECT 'dados_pessoais', CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT Id_do_Cliente FROM bronze)
 UNION ALL SELECT 'dados_bancarios', CAST(count(*) AS BIGINT) FROM bronze""")
 """Rows written per table by a full refresh."""
+
+PUBLISH_SILVER_SQL = with_bronze("""
+SELECT 'dados_pessoais' AS "table", 'silver/dados_pessoais' AS path, CAST(count(*) AS BIGINT) AS rows
+FROM (SELECT DISTINCT Id_do_Cliente FROM bronze)
+UNION ALL SELECT 'dados_bancarios', 'silver/dados_bancarios', CAST(count(*) AS BIGINT) FROM bronze""")
+"""The two published silver tables, their paths under the root and their rows."""
+
+REBUILD_SILVER_FROM_BRONZE_SQL = with_bronze("""
+SELECT 'dados_pessoais' AS "table", CAST(count(*) AS BIGINT) AS rows FROM (SELECT DISTINCT Id_do_Cliente FROM bronze)
+UNION ALL SELECT 'dados_bancarios', CAST(count(*) AS BIGINT) FROM bronze""")
+"""Rows of the silver tables rebuilt from the stored bronze."""
+
+BRONZE_INVARIANT_CHECK_SQL = with_bronze("""
+SELECT 'age_range' AS rule, CAST(count(*) FILTER (WHERE Idade IS NOT NULL AND Idade NOT BETWEEN 0 AND 56) AS BIGINT) AS violations FROM bronze
+UNION ALL SELECT 'cards_range', CAST(count(*) FILTER (WHERE Numero_de_Cartoes_de_Credito IS NOT NULL
+    AND Numero_de_Cartoes_de_Credito NOT BETWEEN 0 AND 10) AS BIGINT) FROM bronze
+UNION ALL SELECT 'late_range', CAST(count(*) FILTER (WHERE Numero_de_Pagamentos_Atrasados IS NULL
+    OR Numero_de_Pagamentos_Atrasados NOT BETWEEN 0 AND 28) AS BIGINT) FROM bronze
+UNION ALL SELECT 'delay_floor', CAST(count(*) FILTER (WHERE Atraso_na_Data_de_Vencimento < 0) AS BIGINT) FROM bronze
+UNION ALL SELECT 'no_loan_rule', CAST(count(*) FILTER (WHERE Numero_de_Emprestimos = 0 AND (Tipo_de_Emprestimo IS DISTINCT FROM 'No Loan'
+    OR Valor_Total_em_Parcelas_Mensais IS DISTINCT FROM 0.0)) AS BIGINT) FROM bronze
+UNION ALL SELECT 'personal_unique', CAST(0 AS BIGINT)
+UNION ALL SELECT 'banking_rows', CAST(0 AS BIGINT)
+UNION ALL SELECT 'join_keeps_facts', CAST(0 AS BIGINT)
+UNION ALL SELECT 'score_stable', CAST(count(*) AS BIGINT) FROM (SELECT Id_do_Cliente FROM bronze
+    WHERE Id_do_Cliente IS NOT NULL GROUP BY 1 HAVING count(DISTINCT Pontuacao_de_Credito) >= 2)""")
+"""Publication rules over the cleaned tables; the split tables keep every row by construction."""

@@ -32,6 +32,9 @@ REFERENCE_SQL = {
     "personal_table": L.PERSONAL_TABLE_SQL,
     "banking_table": L.BANKING_TABLE_SQL,
     "full_refresh": L.FULL_REFRESH_SQL,
+    "publish_silver": L.PUBLISH_SILVER_SQL,
+    "rebuild_silver_from_bronze": L.REBUILD_SILVER_FROM_BRONZE_SQL,
+    "bronze_invariant_check": L.BRONZE_INVARIANT_CHECK_SQL,
     "layer_csv_roundtrip": L.BANKING_TABLE_SQL,
     "dimension_fact_join": L.DIMENSION_FACT_JOIN_SQL,
     "latest_banking_snapshot": L.LATEST_BANKING_SNAPSHOT_SQL,
