@@ -278,7 +278,9 @@ def group_transform(spark: SparkSession, data_dir: str) -> DataFrame:
 # Corrections ----------------------------------------------------------------
 
 def apply_raw_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return updates.apply_raw_updates(raw_rows(spark, data_dir), update_rows(spark, data_dir))
+    """Upsert the corrections; the result and the last applied update_id are stored."""
+    root = work_root(spark, "applied_updates")
+    return updates.apply_raw_updates_stored(raw_rows(spark, data_dir), update_rows(spark, data_dir), root)
 
 
 def out_of_order_updates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,3 +38,19 @@ def test_change_set_classifies_rows(spark):
                                (None, "X", 1, None, None)], ddl)
     got = {r[0]: (r[1], list(r[2])) for r in personal_changes(a, b).collect()}
     assert got == {"c1": ("changed", ["Idade"]), "c2": ("removed", []), "c3": ("added", [])}
+
+
+def test_stored_upsert_resumes_without_reapplying(spark, data_root):
+    import tempfile
+    folder = os.path.join(data_root, "sf0.001")
+    raw, feed = jobs.raw_rows(spark, folder), jobs.update_rows(spark, folder)
+    root = tempfile.mkdtemp(prefix="upsert-")
+    first = sorted(map(tuple, updates.apply_raw_updates_stored(raw, feed, root).collect()), key=str)
+    again = sorted(map(tuple, updates.apply_raw_updates_stored(raw, feed, root).collect()), key=str)
+    assert first == again
+    # A later, made-up correction for an existing key must now win.
+    top = feed.orderBy(F.col("update_id").desc()).limit(1)
+    late = top.withColumn("update_id", F.col("update_id") + 1000).withColumn("sent_at", F.col("sent_at") + F.expr("INTERVAL 400 DAYS"))
+    late = late.withColumn("name", F.lit("Late Correction"))
+    grown = updates.apply_raw_updates_stored(raw, feed.unionByName(late), root)
+    assert grown.where(F.col("name") == "Late Correction").count() == 1
