@@ -12,10 +12,21 @@ from panelforge.functions.text import WHITESPACE, _col
 NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
+# Characters a plain number may contain (digits, sign, dot, exponent, ASCII spaces).
+NUMBER_CHARS = "0123456789+-.eE \t\n\x0b\x0c\r"
+
+
 def coerce_numeric(c) -> Column:
-    """Text to double; anything that is not a plain number becomes null."""
+    """Text to double; anything that is not a plain number (``NUMBER_PATTERN``) becomes null.
+
+    The cast enforces the number's structure; deleting the allowed characters
+    with ``translate`` and requiring nothing to remain rejects what the cast
+    alone would accept ("1d", "0x1p3", "NaN", "Infinity").  Both are cheap
+    character-level operations instead of a regular expression per value.
+    """
     c = _col(c)
-    return F.when(c.rlike(NUMBER_PATTERN), c.try_cast("double"))
+    plain = F.translate(c, NUMBER_CHARS, "") == ""
+    return F.when(plain, c.try_cast("double"))
 
 
 def round_half_even(c, places: int = 0) -> Column:

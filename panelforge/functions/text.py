@@ -37,9 +37,26 @@ def null_tokens(c, tokens=MISSING_TOKENS) -> Column:
     return F.when(~c.isin(list(tokens)), c)
 
 
-def keep_chars(c, allowed: str) -> Column:
-    """Delete every character outside the regex class body ``allowed``."""
-    return F.regexp_replace(_col(c), f"[^{allowed}]", "")
+ASCII_LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
+DIGITS = "0123456789"
+
+
+def only_chars(c, chars: str) -> Column:
+    """True when every character of the text is one of ``chars`` (no regex)."""
+    return F.translate(_col(c), chars, "") == ""
+
+
+def keep_chars(c, allowed: str, literal: str | None = None) -> Column:
+    """Delete every character outside the regex class body ``allowed``.
+
+    ``literal`` may list the same characters explicitly; text made only of
+    them is then passed through without running the regular expression.
+    """
+    c = _col(c)
+    scrubbed = F.regexp_replace(c, f"[^{allowed}]", "")
+    if literal is None:
+        return scrubbed
+    return F.when(only_chars(c, literal), c).otherwise(scrubbed)
 
 
 def symbols_to_space(c, allowed: str = "a-zA-Z" + WHITESPACE) -> Column:
@@ -61,18 +78,21 @@ def title_case(c) -> Column:
     space, ``initcap`` runs, and exactly those inserted spaces are removed.
     Plain string functions, so the whole expression stays in generated code.
     """
-    spaced = F.regexp_replace(_col(c), "([^A-Za-z ])", "$1 ")
-    return F.regexp_replace(F.initcap(spaced), "([^A-Za-z ]) ", "$1")
+    c = _col(c)
+    spaced = F.regexp_replace(c, "([^A-Za-z ])", "$1 ")
+    general = F.regexp_replace(F.initcap(spaced), "([^A-Za-z ]) ", "$1")
+    # Text of letters and spaces only: initcap alone is exact.
+    return F.when(only_chars(c, ASCII_LETTERS + " "), F.initcap(c)).otherwise(general)
 
 
 def scrub_digits(c) -> Column:
     """Keep only 0-9 (signs, dots and decoration are lost)."""
-    return keep_chars(c, "0-9")
+    return keep_chars(c, "0-9", DIGITS)
 
 
 def scrub_decimal(c) -> Column:
     """Keep only 0-9 and '.'."""
-    return keep_chars(c, "0-9.")
+    return keep_chars(c, "0-9.", DIGITS + ".")
 
 
 def scrub_signed_digits(c) -> Column:

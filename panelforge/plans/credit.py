@@ -22,7 +22,7 @@ from panelforge.functions.codes import encode_labels, month_label, month_number
 from panelforge.functions.numeric import coerce_numeric, duration_to_months, round_half_even, to_nullable_int
 from panelforge.functions.rules import blank_to_label, clamp_lower, null_out_of_range, sentinels_to_null
 from panelforge.functions.text import (
-    WHITESPACE, keep_chars, scrub_decimal, scrub_digits, scrub_signed_digits,
+    ASCII_LETTERS, WHITESPACE, WHITESPACE_CHARS, keep_chars, scrub_decimal, scrub_digits, scrub_signed_digits,
     strip_whitespace, symbols_to_space, title_case,
 )
 from panelforge.operators.blocks import (
@@ -46,6 +46,7 @@ CALENDAR = Scan(KEY, segment=("_mo", "src", "_blk"))
 
 # Character classes and labels of the cleaning rules.
 NAME_CHARS = "a-zA-Z" + WHITESPACE + "."
+NAME_LITERAL = ASCII_LETTERS + WHITESPACE_CHARS + "."
 MIX_CHARS = "a-zA-Z" + WHITESPACE
 BEHAVIOUR_CHARS = "a-zA-Z,_"
 OCCUPATION_SENTINELS = ["Valor ausente", "", " "]
@@ -145,7 +146,7 @@ def parse_fields(df: DataFrame, profile: str = "as_coded") -> DataFrame:
         "Saldo_Devedor": round_half_even(num(scrub_decimal("outstanding_debt")), 2),
         "Taxa_de_Utilizacao_de_Credito": round_half_even(num("credit_utilization_ratio"), 2),
         "Pagamento_do_Valor_Minimo": encode_labels("payment_of_min_amount"),
-        "_v_name": title_case(keep_chars("name", NAME_CHARS)),
+        "_v_name": title_case(keep_chars("name", NAME_CHARS, NAME_LITERAL)),
         "_v_ssn": scrub_digits("ssn"),
         "_v_occupation": sentinels_to_null(strip_whitespace(symbols_to_space("occupation")),
                                            OCCUPATION_SENTINELS),
