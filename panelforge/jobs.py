@@ -8,11 +8,11 @@ checkpoint folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+import logging
 import os
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelforge.operators.blocks import DEFAULT_BLOCK_ROWS, with_block
@@ -26,6 +26,8 @@ from panelforge.sources.layers import read_layer, write_layer
 from panelforge.streaming import updates as stream_updates
 from panelforge.streaming.updates import update_schema
 
+LOG = logging.getLogger("panelforge")
+
 
 def prepare_session(spark: SparkSession) -> None:
     """Settings the credit plans are shaped for (co-partitioned context joins)."""
@@ -76,7 +78,8 @@ def clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze as coded, written (replacing) to a bronze folder and read back."""
     root = work_root(spark, "clean_panel")
     path = os.path.join(root, "bronze")
-    layers.write_bronze(_bronze(spark, data_dir), path)
+    rows = layers.write_bronze(_bronze(spark, data_dir), path)
+    LOG.info("bronze written to %s: %d rows", path, rows)
     return read_layer(spark, path, BRONZE_DDL)
 
 
