@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job here is planned for.  Adaptive execution re-plans joins at
 # runtime (a side measured below the broadcast threshold is broadcast, bigger
@@ -74,3 +74,14 @@ def work_root(spark: SparkSession, name: str) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once into the shared folder and read it back.
+
+    Cuts the lineage: a lost executor costs a read, not a recomputation, and
+    the stages that follow all see the same rows.
+    """
+    path = work_root(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
