@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from panelforge.llm import decontaminate, quality, secrets, sentencepieces, simhash, toxicity
 from panelforge.llm.common import read_table
+from panelforge.llm.main_text import extract
 from panelforge.llm.repeated_windows import remove_repeated_windows
 
 
@@ -53,3 +54,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in every document, encoded ones included."""
     docs = read_table(spark, data_dir, "documents")
     return docs.select("doc_id", secrets.scan(docs["text"]).alias("found")).select("doc_id", "found.*")
+
+
+def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Article text of every web page."""
+    return extract(read_table(spark, data_dir, "pages"))

@@ -70,7 +70,7 @@ def label_model(votes: np.ndarray, prior: float, rounds: int = 50) -> np.ndarray
     return post
 
 
-def fit_linear(rows: list[list[int]], target: np.ndarray, n: int, penalty: float = 2e-4, rounds: int = 300) -> tuple[np.ndarray, float]:
+def fit_linear(rows: list[list[int]], target: np.ndarray, n: int, penalty: float, rounds: int = 300) -> tuple[np.ndarray, float]:
     """Sparse logistic regression of binary features on soft labels (accelerated proximal gradient)."""
     doc = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
     feature = np.fromiter((f for r in rows for f in r), dtype=np.int64, count=len(doc))
@@ -93,7 +93,11 @@ def train(texts: DataFrame) -> tuple[dict[str, float], float]:
     def extract(frames):
         for frame in frames:
             yield pd.DataFrame({"features": [sorted(features_of(t)) for t in frame["text"]], "toxic": frame["toxic"]})
-    rows = texts.mapInPandas(extract, "features array<string>, toxic int").toPandas()
+    return learn(texts.mapInPandas(extract, "features array<string>, toxic int").toPandas())
+
+
+def learn(rows: pd.DataFrame) -> tuple[dict[str, float], float]:
+    """Weights and intercept from rows of (features, toxic)."""
     toxic = rows["toxic"].to_numpy() == 1
     share = float(toxic.mean()) if len(rows) else 0.0
     if not 0 < share < 1:
@@ -116,9 +120,13 @@ def train(texts: DataFrame) -> tuple[dict[str, float], float]:
             if f[0] == "/":
                 votes[i, LEXICONS + list(PATTERNS).index(f[1:])] = 1
     posterior = label_model(votes, share)
-    used = {f: i for i, f in enumerate(sorted(f for f in odds if odds[f] > 0))}
-    w, b = fit_linear([[used[f] for f in fs if f in used] for fs in rows["features"]], posterior, len(used))
-    return {f: float(w[i]) for f, i in used.items() if w[i]}, float(b)
+    used = sorted(f for f in odds if odds[f] > 1)
+    for penalty in (2e-3, 1e-5):  # first choose the features that matter, then weigh them in full
+        place = {f: i for i, f in enumerate(used)}
+        w, b = fit_linear([[place[f] for f in fs if f in place] for fs in rows["features"]], posterior, len(used), penalty)
+        chosen = {f: float(w[i]) for f, i in place.items() if w[i]}
+        used = sorted(chosen)
+    return chosen, float(b)
 
 
 def labelled_rows(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> DataFrame:
