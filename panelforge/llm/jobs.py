@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from panelforge.llm import decontaminate, quality, secrets, sentencepieces, simhash, toxicity
 from panelforge.llm.common import read_table
 from panelforge.llm.main_text import extract
+from panelforge.llm.repeated_bytes import remove_repeated_bytes
 from panelforge.llm.repeated_windows import remove_repeated_windows
 
 
@@ -59,3 +60,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Article text of every web page."""
     return extract(read_table(spark, data_dir, "pages"))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the 200-byte strings that occur more than once in the corpus."""
+    return remove_repeated_bytes(read_table(spark, data_dir, "documents"))
