@@ -20,15 +20,17 @@ nothing to learn, and the score is the share of toxic labels (0 without any).
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelforge.session import stored
+
 FIT_ROWS = 8000
-LEXICONS, STEMS = 12, (4, 5, 6)
+MAX_FEATURES, LEXICONS, STEMS = 4000, 12, (4, 5, 6)
 _BREAKS = {c: " " for c in range(128) if not chr(c).isalnum() and chr(c) not in "'*@$"}
 # Patterns that often go with abuse, in any language that uses them.
 PATTERNS = {
@@ -88,45 +90,60 @@ def fit_linear(rows: list[list[int]], target: np.ndarray, n: int, penalty: float
     return w, b
 
 
+def _surplus(toxic: float, clean: float) -> Column:
+    """How much likelier a feature is in toxic texts (log odds), at the cautious end of its margin of error."""
+    n, m = F.col("toxic") + 0.1, F.col("clean") + 0.5
+    return F.log(n / toxic) - F.log(m / clean) - 2 * F.sqrt(1 / n + 1 / m)
+
+
 def train(texts: DataFrame) -> tuple[dict[str, float], float]:
-    """Weights and intercept from rows of (text, toxic)."""
-    def extract(frames):
+    """Weights and intercept from rows of (text, toxic).
+
+    Features are counted where the rows are; the driver gets the ``MAX_FEATURES``
+    most telling ones and which row holds which of them.
+    """
+    texts = stored(texts, "labelled-texts")
+    sides = {r["toxic"] == 1: r["n"] for r in texts.groupBy((F.col("toxic") == 1).cast("int").alias("toxic")).agg(F.count(F.lit(1)).alias("n")).collect()}
+    toxic, clean = sides.get(True, 0), sides.get(False, 0)
+    if not toxic or not clean:
+        return {}, float(np.log((toxic + 1e-6) / (clean + 1e-6))) if toxic or clean else -20.0
+
+    def count(frames):
+        seen = {True: Counter(), False: Counter()}
+        for frame in frames:
+            for text, label in zip(frame["text"], frame["toxic"]):
+                seen[label == 1].update(features_of(text))
+        words = sorted(seen[True].keys() | seen[False].keys())
+        yield pd.DataFrame({"feature": pd.Series(words, dtype=object), "toxic": pd.Series([seen[True][w] for w in words], dtype="int64"),
+                            "clean": pd.Series([seen[False][w] for w in words], dtype="int64")})
+
+    counts = texts.mapInPandas(count, "feature string, toxic long, clean long").groupBy("feature").agg(
+        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    surplus = counts.select("feature", _surplus(toxic, clean).alias("odds"), "toxic").where("odds > 1")
+    telling = [r["feature"] for r in surplus.orderBy(F.desc(F.col("odds") * F.sqrt("toxic")), "feature").limit(MAX_FEATURES).collect()]
+    place = {f: i for i, f in enumerate(telling)}
+
+    def mark(frames):
         for frame in frames:
-            yield pd.DataFrame({"features": [sorted(features_of(t)) for t in frame["text"]], "toxic": frame["toxic"]})
-    return learn(texts.mapInPandas(extract, "features array<string>, toxic int").toPandas())
-
-
-def learn(rows: pd.DataFrame) -> tuple[dict[str, float], float]:
-    """Weights and intercept from rows of (features, toxic)."""
-    toxic = rows["toxic"].to_numpy() == 1
-    share = float(toxic.mean()) if len(rows) else 0.0
-    if not 0 < share < 1:
-        return {}, float(np.log((share + 1e-6) / (1 - share + 1e-6)))
-    seen = {side: Counter(f for fs in rows["features"][toxic == side] for f in fs) for side in (True, False)}
-    clean = len(rows) - toxic.sum()
-    odds = {}  # how much likelier a feature is in toxic texts, at the cautious end of its margin of error
-    for f, n in seen[True].items():
-        m = seen[False][f]
-        odds[f] = np.log((n + 0.1) / toxic.sum()) - np.log((m + 0.5) / clean) - 2 * np.sqrt(1 / (n + 0.1) + 1 / (m + 0.5))
-    telling = sorted((f for f, o in odds.items() if o > 1 or f[0] == "/"), key=lambda f: (-odds[f] * seen[True][f] ** 0.5, f))
-    voter: dict[str, list[int]] = defaultdict(list)
-    for i, f in enumerate(telling[:50 * LEXICONS]):  # stems and words take turns at separate lexicons
-        voter[f].append(i % (LEXICONS // 2) + (LEXICONS // 2 if f[-1] == "~" else 0))
+            yield pd.DataFrame({"features": [sorted(place[f] for f in features_of(t) & place.keys()) for t in frame["text"]]})
+    rows = [list(r) for r in texts.select("text").mapInPandas(mark, "features array<int>").toPandas()["features"]]
+    return learn(rows, telling, toxic / (toxic + clean))
+
+
+def learn(rows: list[list[int]], telling: list[str], share: float) -> tuple[dict[str, float], float]:
+    """Weights and intercept from the telling features (most telling first) of each row and the share of toxic rows."""
     votes = np.zeros((len(rows), LEXICONS + len(PATTERNS)))
-    for i, fs in enumerate(rows["features"]):
-        for f in fs:
-            for v in voter.get(f, ()):
-                votes[i, v] = 1
-            if f[0] == "/":
-                votes[i, LEXICONS + list(PATTERNS).index(f[1:])] = 1
+    half = LEXICONS // 2  # words and stems take turns at separate lexicons
+    voter = [LEXICONS + list(PATTERNS).index(f[1:]) if f[0] == "/" else i % half + (half if f[-1] == "~" else 0) for i, f in enumerate(telling)]
+    for i, fs in enumerate(rows):
+        votes[i, [voter[f] for f in fs if f < 50 * LEXICONS]] = 1
     posterior = label_model(votes, share)
-    used = sorted(f for f in odds if odds[f] > 1)
+    used = list(range(len(telling)))
     for penalty in (2e-3, 1e-5):  # first choose the features that matter, then weigh them in full
-        place = {f: i for i, f in enumerate(used)}
-        w, b = fit_linear([[place[f] for f in fs if f in place] for fs in rows["features"]], posterior, len(used), penalty)
-        chosen = {f: float(w[i]) for f, i in place.items() if w[i]}
-        used = sorted(chosen)
-    return chosen, float(b)
+        at = {f: i for i, f in enumerate(used)}
+        w, b = fit_linear([[at[f] for f in fs if f in at] for fs in rows], posterior, len(used), penalty)
+        used = [f for f in used if w[at[f]]]
+    return {telling[f]: float(w[at[f]]) for f in used}, float(b)
 
 
 def labelled_rows(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> DataFrame:
