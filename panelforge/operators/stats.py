@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelforge.session import shuffle_partitions
+from panelforge.session import shuffle_partitions, stored
 
 
 def _c(c) -> Column:
@@ -59,16 +59,16 @@ def group_medians(df: DataFrame, key: str, values: dict[str, Column],
     a key with no values gets null.  Memory per task is bounded by the range
     partition size, not by the largest key.
     """
-    spark = df.sparkSession
-    parts = partitions or shuffle_partitions(spark)
+    parts = partitions or shuffle_partitions(df.sparkSession)
     items = [F.struct(F.lit(n).alias("_name"), _c(c).cast("double").alias("_v")) for n, c in values.items()]
     long = (df.where(F.col(key).isNotNull())
               .select(F.col(key), F.explode(F.array(*items)).alias("_e"))
               .select(key, "_e.*")
               .where(F.col("_v").isNotNull() & ~F.isnan("_v")))
     counts = long.groupBy(key, "_name", "_v").agg(F.count(F.lit(1)).alias("_c"))
-    ranged = (counts.repartitionByRange(parts, key, "_name", "_v")
-                    .withColumn("_b", F.spark_partition_id()))
+    # Both reads below must see the same ranges, so the ranged counts are written once.
+    ranged = stored(counts.repartitionByRange(parts, key, "_name", "_v")
+                          .withColumn("_b", F.spark_partition_id()), "median-counts")
     per_block = ranged.groupBy(key, "_name", "_b").agg(F.sum("_c").alias("_bc"))
     wk = Window.partitionBy(key, "_name")
     per_block = (per_block

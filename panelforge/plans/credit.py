@@ -275,9 +275,9 @@ def bronze_columns(raw: DataFrame, profile: str = "as_coded", parts=None,
         out["SSN"] = F.col("_m_ssn")
         out["Tipos_de_Creditos"] = blank_to_label(F.col("_m_mix"), BLANK_MIX)
     if _needs(parts, "numbers"):
-        out["Numero_de_Contas_Bancarias"] = F.col("_m_accounts").cast("long")
-        out["Taxa_de_Juros"] = F.col("_m_rate").cast("long")
-        out["Numero_de_Emprestimos"] = F.col("_m_loans").cast("long")
+        out["Numero_de_Contas_Bancarias"] = to_nullable_int(F.col("_m_accounts"))
+        out["Taxa_de_Juros"] = to_nullable_int(F.col("_m_rate"))
+        out["Numero_de_Emprestimos"] = to_nullable_int(F.col("_m_loans"))
     if _needs(parts, "credit"):
         out["Tempo_de_Uso_de_Credito_em_Meses"] = to_nullable_int(F.col("_i_credit"))
     if _needs(parts, "cards"):

@@ -12,6 +12,7 @@ from panelforge.functions.codes import month_number
 from panelforge.operators.blocks import DEFAULT_BLOCK_ROWS, partition_by_block, with_block
 from panelforge.operators.model import dimension_fact_join, latest_per_key
 from panelforge.operators.scan import Scan, scan_columns
+from panelforge.plans.checks import CUSTOMER, assert_no_violations, invariant_violations
 from panelforge.plans.credit import BRONZE_COLUMNS, BRONZE_DDL, KEY, clean_panel
 from panelforge.sources.layers import read_layer, write_layer
 
@@ -31,7 +32,6 @@ PERSONAL_DDL = ", ".join(f"{c} {_TYPES[c]}" for c in PERSONAL_COLUMNS)
 BANKING_DDL = ", ".join(f"{c} {_TYPES[c]}" for c in BANKING_COLUMNS)
 PERSONAL_TABLE = "dados_pessoais"
 BANKING_TABLE = "dados_bancarios"
-CUSTOMER = "Id_do_Cliente"
 
 
 def calendar_rank(month_col: str = "Mes") -> list:
@@ -81,8 +81,18 @@ def _counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
 
+def assert_publishable(bronze: DataFrame) -> None:
+    """Raise ``InvariantViolation`` if a table cleaned this way breaks a rule."""
+    personal = personal_table(bronze)
+    assert_no_violations(invariant_violations(bronze, personal, banking_table(bronze), personal_banking_join(bronze, personal)))
+
+
 def write_silver(spark: SparkSession, bronze: DataFrame, root: str, fmt: str = "parquet") -> list[tuple[str, str, int]]:
-    """Write both silver tables from a bronze table; return (table, path, rows)."""
+    """Check a stored bronze table and write both silver tables from it; return (table, path, rows).
+
+    Nothing is written when a rule is broken.
+    """
+    assert_publishable(bronze)
     out = []
     for name, df in ((PERSONAL_TABLE, personal_table(bronze)), (BANKING_TABLE, banking_table(bronze, ordered=True))):
         rel = f"silver/{name}"
@@ -100,20 +110,17 @@ def write_bronze(bronze: DataFrame, path: str, fmt: str = "parquet") -> int:
 
 
 def full_refresh(spark: SparkSession, raw: DataFrame, root: str, profile: str = "as_coded",
-                 fmt: str = "parquet", block_rows: int = DEFAULT_BLOCK_ROWS, check=None) -> DataFrame:
+                 fmt: str = "parquet", block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Rebuild bronze and both silver tables under ``root``, replacing them.
 
     Bronze is written first and read back with its declared schema, and the
     silver tables are computed from the stored bronze, so a rerun after an
-    interrupted run repairs a partial publish.  ``check`` (optional) is called
-    with the stored bronze and may raise to block publication.
+    interrupted run repairs a partial publish.
     Returns (table, rows) for bronze, dados_pessoais and dados_bancarios.
     """
     bronze_path = os.path.join(root, "bronze")
     rows = [("bronze", write_bronze(clean_panel(raw, profile, block_rows), bronze_path, fmt))]
     stored = read_layer(spark, bronze_path, BRONZE_DDL, fmt)
-    if check is not None:
-        check(stored)
     rows += [(name, n) for name, _, n in write_silver(spark, stored, root, fmt)]
     return spark.createDataFrame(rows, "table string, rows bigint")
 

@@ -14,12 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelforge.functions.codes import MONTHS, month_number
-from panelforge.functions.text import WHITESPACE, keep_chars, strip_whitespace
+from panelforge.functions.text import WHITESPACE, keep_chars, scrub_digits, strip_whitespace
 from panelforge.operators.blocks import DEFAULT_BLOCK_ROWS, attach_per_key, partition_by_block, with_block
 from panelforge.plans.credit import KEY
 
 LABEL = "credit_score"
-MAX_REPEATS = 2
 
 
 def _mix(c: str = "credit_mix") -> Column:
@@ -30,32 +29,44 @@ def _rank() -> Column:
     return F.struct(F.coalesce(month_number("month"), F.lit(13)), F.col("src"), F.col("line_no"))
 
 
-def fit_persistence(train: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Learn (per-customer latest label, per-mix majority, overall majority)."""
+def _person() -> Column:
+    digits = scrub_digits("ssn")
+    return F.when(F.length(digits) == 9, digits)
+
+
+def fit_persistence(train: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Learn the latest label per person and per customer, and the majorities per mix and overall.
+
+    A person is a customer id with an SSN, which keeps apart the people who
+    share the placeholder id.  A customer's own label serves rows without a
+    readable SSN and exists only where the id stands for one person.
+    """
     labelled = train.where(F.col(LABEL).isNotNull())
     per_customer = (labelled.where(F.col(KEY).isNotNull()).groupBy(KEY)
-                    .agg(F.max_by(LABEL, _rank()).alias("_last"), F.count(F.lit(1)).alias("_rows"),
-                         F.count_distinct(month_number("month")).alias("_months"))
-                    .where(F.col("_rows") - F.col("_months") <= MAX_REPEATS)
+                    .agg(F.max_by(LABEL, _rank()).alias("_last"), F.min(_person()).alias("_lo"), F.max(_person()).alias("_hi"))
+                    .where(F.col("_lo").eqNullSafe(F.col("_hi")))
                     .select(KEY, "_last"))
+    per_person = (labelled.where(F.col(KEY).isNotNull()).groupBy(KEY, _person().alias("_person"))
+                  .agg(F.max_by(LABEL, _rank()).alias("_own")).where(F.col("_person").isNotNull()))
     by_mix = (labelled.groupBy(_mix().alias("_m"), LABEL).agg(F.count(F.lit(1)).alias("_n"))
                       .groupBy("_m").agg(F.max_by(LABEL, F.struct("_n", F.col(LABEL))).alias("_mix_label")))
     overall = (labelled.groupBy(LABEL).agg(F.count(F.lit(1)).alias("_n"))
                        .agg(F.max_by(LABEL, F.struct("_n", F.col(LABEL))).alias("_all_label")))
-    return per_customer, by_mix, overall
+    return per_person, per_customer, by_mix, overall
 
 
 def predict_persistence(rows: DataFrame, model, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Add ``predicted`` to each row (no row dropped or repeated)."""
-    per_customer, by_mix, overall = model
+    per_person, per_customer, by_mix, overall = model
     df = partition_by_block(with_block(rows, "line_no", block_rows))
     df = attach_per_key(df, per_customer, KEY)
+    df = df.withColumn("_person", _person()).join(per_person, [KEY, "_person"], "left")
     df = df.withColumn("_m", _mix())
     df = df.join(by_mix, df["_m"].eqNullSafe(by_mix["_m"]), "left").drop(by_mix["_m"])
     # ``overall`` is a global aggregate: exactly one row, so broadcasting it is safe.
     df = df.join(F.broadcast(overall.withColumn("_one", F.lit(1))), F.lit(1) == F.col("_one"), "left")
-    pred = F.coalesce(F.col("_last"), F.col("_mix_label"), F.col("_all_label"))
-    return df.withColumn("predicted", pred).drop("_last", "_m", "_mix_label", "_all_label", "_one", "_blk")
+    pred = F.coalesce(F.col("_own"), F.col("_last"), F.col("_mix_label"), F.col("_all_label"))
+    return df.withColumn("predicted", pred).drop("_own", "_person", "_last", "_m", "_mix_label", "_all_label", "_one", "_blk")
 
 
 def credit_score_classifier(raw: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:

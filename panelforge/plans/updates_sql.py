@@ -23,17 +23,17 @@ STREAM_LATEST_UPDATES_SQL = ("SELECT customer_id, month, update_id, sent_at, " +
                              + f", CAST(messages AS BIGINT) AS messages FROM ({_WINNERS})")
 """Winning correction and distinct message count per customer-month."""
 
-STREAM_UPDATE_VOLUME_SQL = f"""
+STREAM_UPDATE_VOLUME_SQL = """
 SELECT CAST(CAST(sent_at AS DATE) AS TIMESTAMP) AS day, CAST(count(*) AS BIGINT) AS messages,
        CAST(count(DISTINCT struct_pack(c := customer_id, m := month)) AS BIGINT) AS keys
-FROM ({MESSAGES_SQL}) GROUP BY 1"""
+FROM (SELECT DISTINCT * FROM credit_updates) GROUP BY 1"""
 """Messages and distinct customer-months per day of sending."""
 
-OUT_OF_ORDER_UPDATES_SQL = f"""
+OUT_OF_ORDER_UPDATES_SQL = """
 SELECT update_id, customer_id, month, sent_at, newest_before FROM (
   SELECT *, max(sent_at) OVER (PARTITION BY customer_id, month ORDER BY update_id
                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_before
-  FROM ({MESSAGES_SQL})) WHERE sent_at < newest_before"""
+  FROM (SELECT DISTINCT * FROM credit_updates)) WHERE sent_at < newest_before"""
 """Messages sent before a newer message of the same key that arrived earlier."""
 
 APPLY_RAW_UPDATES_SQL = f"""

@@ -5,9 +5,11 @@ import random
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
 from panelforge import jobs
 from panelforge.operators.graph import connected_components
+from panelforge.operators.stats import group_medians
 from panelforge.plans.credit_sql import RAW_SQL
 
 from conftest import duck_for
@@ -99,3 +101,18 @@ def test_group_transform_matches_pandas(spark, data_root):
             continue
         want = (x - x.mean()) / x.std(ddof=0)
         assert ((grp.balance_z.astype(float) - want).abs() < 1e-6).all()
+
+
+def test_long_chain_is_one_component(spark):
+    links = [(f"c{i:03d}", f"s{j}") for i in range(300) for j in (i, i + 1)]
+    got = connected_components(spark.createDataFrame(links, "v string, a string"), "v", "a").collect()
+    assert len(got) == 300 and {(r["component"], r["size"]) for r in got} == {("c000", 300)}
+
+
+def test_medians_do_not_depend_on_exchange_reuse(spark):
+    rows = spark.range(40_000).selectExpr("concat('k', id % 37) AS k", "(id * 7919) % 10007 / 3.0 AS v")
+    want = {r[0]: r[1] for r in rows.groupBy("k").agg(F.median("v")).collect()}
+    for reuse in ("true", "false"):
+        spark.conf.set("spark.sql.exchange.reuse", reuse)
+        assert {r["k"]: r["m"] for r in group_medians(rows, "k", {"m": F.col("v")}).collect()} == want
+    spark.conf.unset("spark.sql.exchange.reuse")

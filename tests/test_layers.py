@@ -5,6 +5,10 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+import pytest
+
+from panelforge.plans.checks import InvariantViolation
+from panelforge.session import stored
 from panelforge import jobs
 from panelforge.plans import layers
 from panelforge.plans.credit import BRONZE_DDL
@@ -65,3 +69,11 @@ def test_personal_table_unique_and_join_keeps_facts(spark, data_root):
     assert personal.count() == personal.select("Id_do_Cliente").distinct().count()
     joined = layers.personal_banking_join(bronze, personal)
     assert joined.count() == bronze.where(F.col("Id_do_Cliente").isNotNull()).count()
+
+
+def test_a_broken_rule_blocks_publication(spark, data_root, tmp_path):
+    raw = jobs.raw_rows(spark, os.path.join(data_root, "sf0.001")).limit(60)
+    bronze = stored(layers.clean_panel(raw), "bronze").withColumn("Idade", F.lit(99).cast("long"))
+    with pytest.raises(InvariantViolation):
+        layers.publish_silver(spark, bronze, str(tmp_path))
+    assert not os.listdir(tmp_path)
