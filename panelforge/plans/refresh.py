@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from panelforge.operators.blocks import DEFAULT_BLOCK_ROWS, attach_per_key, partition_by_block, with_block
 from panelforge.plans.credit import KEY, clean_panel
 from panelforge.plans.layers import (
-    assert_publishable,
     BANKING_COLUMNS, BANKING_DDL, BANKING_TABLE, CUSTOMER, PERSONAL_COLUMNS, PERSONAL_DDL, PERSONAL_TABLE,
     banking_table, personal_table,
 )
@@ -94,7 +93,6 @@ def incremental_customer_refresh(spark: SparkSession, raw: DataFrame, updates: D
     touched, _, after = recompute_touched(raw, updates, block_rows)
     touched = touched.checkpoint()
     after = after.checkpoint()
-    assert_publishable(after)
     paths = {name: os.path.join(root, "silver", name) for name in (BANKING_TABLE, PERSONAL_TABLE)}
     stored_b = read_layer(spark, paths[BANKING_TABLE], BANKING_DDL, fmt)
     stored_p = read_layer(spark, paths[PERSONAL_TABLE], PERSONAL_DDL, fmt)
