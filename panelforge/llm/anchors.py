@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelforge.session import stored
+
 _BASE = 0x9E3779B97F4A7C15
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
@@ -83,6 +85,6 @@ def repeated_anchors(docs: DataFrame, symbols_of: Callable, window: int, part: i
     ``key`` is a non-negative hash of the text, so exact copies count as one text
     here and an inverted key never names another text.
     """
-    rows = _anchor_rows(docs, symbols_of, window, part)
+    rows = stored(_anchor_rows(docs, symbols_of, window, part), "anchors")
     repeated = rows.groupBy("anchor").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low <> high").select("anchor")
     return rows.where("key >= 0").join(repeated, "anchor").groupBy("key").agg(F.collect_set("anchor").alias("anchors"))
