@@ -94,10 +94,10 @@ def chronological_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Layers ---------------------------------------------------------------------
 
-def _refreshed(spark, data_dir, name, profile="as_coded") -> str:
+def _refreshed(spark, data_dir, name) -> str:
     root = work_root(spark, name)
     raw = raw_rows(spark, data_dir)
-    layers.full_refresh(spark, raw, root, profile).collect()
+    layers.full_refresh(spark, raw, root).collect()
     return root
 
 
@@ -292,9 +292,15 @@ def personal_changes_after_updates(spark: SparkSession, data_dir: str) -> DataFr
     return read_layer(spark, path)
 
 
-def incremental_customer_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = _refreshed(spark, data_dir, "incremental_refresh", profile="as_documented")
-    return refresh.incremental_customer_refresh(spark, raw_rows(spark, data_dir), update_rows(spark, data_dir), root)
+def silver_bucketed_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Refresh the silver tables under ``root`` bucket by bucket; a new folder is filled first."""
+    root = root or work_root(spark, "bucketed_refresh")
+    return refresh.bucketed_banking(raw_rows(spark, data_dir), update_rows(spark, data_dir), root)
+
+
+def incremental_customer_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The banking table under ``root`` after recomputing the customers named in new corrections."""
+    return silver_bucketed_refresh(spark, data_dir, root).drop("bucket", "rewritten")
 
 
 def stream_latest_updates(spark: SparkSession, data_dir: str) -> DataFrame:

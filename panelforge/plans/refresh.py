@@ -3,14 +3,13 @@
 Under the documented cleaning every fill stays inside the customer, so a
 customer's silver rows depend only on that customer's raw rows.  A refresh
 therefore recomputes just the customers named in corrections and keeps every
-other customer's rows as stored.
+other customer's rows as stored.  Only the buckets of those customers are written
+again (see ``sources.buckets``).
 """
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from panelforge.operators.blocks import DEFAULT_BLOCK_ROWS, attach_per_key, partition_by_block, with_block
@@ -20,21 +19,24 @@ from panelforge.plans.layers import (
     banking_table, personal_table,
 )
 from panelforge.plans.updates import apply_raw_updates, distinct_messages
-from panelforge.sources.layers import read_layer, write_layer
+from panelforge.session import stored
+from panelforge.sources.buckets import bucket_of, current_version, read_buckets, replace_buckets
 
 PROFILE = "as_documented"
+BUCKETS = 32
 
 
 def touched_customers(updates: DataFrame) -> DataFrame:
-    """Distinct customer ids named by any correction."""
-    return distinct_messages(updates).select(KEY).where(F.col(KEY).isNotNull()).distinct()
+    """Distinct customer ids named by any correction; corrections without one add a null."""
+    return distinct_messages(updates).select(KEY).distinct()
 
 
 def rows_of(df: DataFrame, customers: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Raw rows of the given customers, matched through arrival blocks (no hot key)."""
     tagged = partition_by_block(with_block(df, "line_no", block_rows))
     hit = attach_per_key(tagged, customers.withColumn("_hit", F.lit(True)), KEY)
-    return hit.where(F.col("_hit")).drop("_hit", "_blk")
+    nameless = not customers.where(F.col(KEY).isNull()).isEmpty()
+    return hit.where(F.col("_hit") | (F.col(KEY).isNull() & F.lit(nameless))).drop("_hit", "_blk")
 
 
 def recompute_touched(raw: DataFrame, updates: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS):
@@ -72,32 +74,45 @@ def personal_changes_after_updates(raw: DataFrame, updates: DataFrame,
     return personal_changes(personal_table(before), personal_table(after))
 
 
-def _replace_customers(stored: DataFrame, fresh: DataFrame, touched: DataFrame) -> DataFrame:
-    """Stored rows of untouched customers plus the fresh rows of touched ones.
-
-    The anti-join on the customer id relies on adaptive skew handling to split
-    a customer with a very large number of stored rows.
-    """
-    ids = touched.select(F.col(KEY).alias(CUSTOMER))
-    return stored.join(ids, CUSTOMER, "left_anti").unionByName(fresh)
+def _silver(bronze: DataFrame) -> dict[str, DataFrame]:
+    return {BANKING_TABLE: banking_table(bronze), PERSONAL_TABLE: personal_table(bronze)}
 
 
-def incremental_customer_refresh(spark: SparkSession, raw: DataFrame, updates: DataFrame, root: str,
-                                 fmt: str = "parquet", block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """Upsert recomputed customers into the silver tables under ``root``.
+def refresh_silver(raw: DataFrame, updates: DataFrame, root: str, buckets: int = BUCKETS,
+                   block_rows: int = DEFAULT_BLOCK_ROWS) -> tuple[list[Row], set[int]]:
+    """Bring the bucketed silver tables under ``root`` up to date with the corrections.
 
-    The new tables are checkpointed (lineage cut) before they replace the
-    stored ones, so a stop mid-write is repaired by simply running again.
-    Returns the refreshed banking table.
+    The first run stores both tables from the raw rows.  Every run then takes the
+    messages with a higher update_id than any applied before and recomputes the
+    customers that they name.  A stopped run changes nothing that readers see, and
+    the next one does its work again.  Returns the current version and the buckets
+    that were written again.
     """
-    touched, _, after = recompute_touched(raw, updates, block_rows)
-    touched = touched.checkpoint()
-    after = after.checkpoint()
-    paths = {name: os.path.join(root, "silver", name) for name in (BANKING_TABLE, PERSONAL_TABLE)}
-    stored_b = read_layer(spark, paths[BANKING_TABLE], BANKING_DDL, fmt)
-    stored_p = read_layer(spark, paths[PERSONAL_TABLE], PERSONAL_DDL, fmt)
-    new_b = _replace_customers(stored_b, banking_table(after), touched).select(*BANKING_COLUMNS).checkpoint()
-    new_p = _replace_customers(stored_p, personal_table(after), touched).select(*PERSONAL_COLUMNS).checkpoint()
-    write_layer(new_b, paths[BANKING_TABLE], fmt)
-    write_layer(new_p, paths[PERSONAL_TABLE], fmt)
-    return read_layer(spark, paths[BANKING_TABLE], BANKING_DDL, fmt)
+    spark = raw.sparkSession
+    version = current_version(spark, root)
+    if not version:
+        bronze = stored(clean_panel(raw, PROFILE, block_rows), "bronze")
+        version = replace_buckets(spark, root, _silver(bronze), CUSTOMER, set(range(buckets)), [], buckets, None)
+    buckets, applied = len(version), version[0]["applied_upto"]
+    fresh = updates if applied is None else updates.where(F.col("update_id") > applied)
+    newest = fresh.agg(F.max("update_id")).first()[0]
+    if newest is None:
+        return version, set()
+    touched = stored(touched_customers(fresh), "touched")
+    changed = {r[0] for r in touched.select(bucket_of(KEY, buckets)).distinct().collect()}
+    applied_rows = apply_raw_updates(raw, updates, block_rows).drop("update_id")
+    after = _silver(stored(clean_panel(rows_of(applied_rows, touched, block_rows), PROFILE, block_rows), "recomputed"))
+    old = [v for v in version if v["bucket"] in changed]
+    tables = {}
+    for name, ddl in ((BANKING_TABLE, BANKING_DDL), (PERSONAL_TABLE, PERSONAL_DDL)):
+        kept = read_buckets(spark, root, name, ddl, old).drop("run", "bucket")
+        kept = kept.join(touched, kept[CUSTOMER].eqNullSafe(touched[KEY]), "left_anti")
+        tables[name] = kept.unionByName(after[name])
+    return replace_buckets(spark, root, tables, CUSTOMER, changed, version, buckets, newest), changed
+
+
+def bucketed_banking(raw: DataFrame, updates: DataFrame, root: str, buckets: int = BUCKETS) -> DataFrame:
+    """The refreshed banking table with each row's ``bucket`` and whether it was ``rewritten``."""
+    version, changed = refresh_silver(raw, updates, root, buckets)
+    rows = read_buckets(raw.sparkSession, root, BANKING_TABLE, BANKING_DDL, version)
+    return rows.select(*BANKING_COLUMNS, "bucket", F.col("bucket").isin(changed).alias("rewritten"))
