@@ -169,6 +169,10 @@ def score_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.score_dashboard(layers.personal_banking_join(_bronze(spark, data_dir)))
 
 
+def loan_kind_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.loan_kind_portfolio(layers.banking_table(_bronze(spark, data_dir)))
+
+
 def score_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.score_by_month(_bronze(spark, data_dir))
 
@@ -236,14 +240,24 @@ def score_label_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.score_label_changes(raw_rows(spark, data_dir))
 
 
-def validate_raw_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts per reason; quarantined rows are written to a side table."""
-    flagged = audits.flag_raw_problems(raw_rows(spark, data_dir)).checkpoint()
-    bad, _ = audits.quarantine(flagged)
-    write_layer(bad, os.path.join(work_root(spark, "quarantine"), "raw_quarantine"))
+def validate_raw_extracts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Counts per reason; rejected and accepted rows are written to tables of their own under ``root``."""
+    root = root or work_root(spark, "validated")
+    flagged = stored(audits.flag_raw_problems(raw_rows(spark, data_dir)), "flagged")
+    for name, rows in zip(("raw_quarantine", "raw_accepted"), audits.quarantine(flagged)):
+        write_layer(rows, os.path.join(root, name))
     return audits.validate_raw_extracts(flagged)
 
 
+def quarantined_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows that can't be placed in the panel, with all their reasons."""
+    return audits.quarantine(audits.flag_raw_problems(raw_rows(spark, data_dir)))[0]
+
+
+def score_transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.score_transition_matrix(raw_rows(spark, data_dir))
+
+
 def shared_ssn_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.shared_ssn_groups(raw_rows(spark, data_dir))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelforge.functions.codes import MONTHS, month_label, month_number
@@ -144,6 +144,21 @@ def score_label_changes(raw: DataFrame) -> DataFrame:
     return g.where((F.size("labels") >= 2) | (F.col("unlabelled") >= 1))
 
 
+def score_transition_matrix(raw: DataFrame) -> DataFrame:
+    """How often a customer's raw label is followed by each label in the next calendar month.
+
+    A month's label is that of its last labelled row.  Months without a label are not bridged.
+    """
+    labelled = raw.where((F.col("src") == 1) & F.col(KEY).isNotNull() & F.col("credit_score").isNotNull())
+    monthly = labelled.withColumn("mo", month_number("month")).where("mo is not null").groupBy(KEY, "mo").agg(
+        F.max_by("credit_score", "line_no").alias("from_score"))
+    # At most twelve rows per customer are left here.
+    months = Window.partitionBy(KEY).orderBy("mo")
+    steps = monthly.withColumn("next", F.lead(F.struct("mo", "from_score")).over(months)).where("next.mo = mo + 1")
+    counts = steps.groupBy("from_score", F.col("next.from_score").alias("to_score")).agg(F.count(F.lit(1)).alias("transitions"))
+    return counts.withColumn("share", F.col("transitions") / F.sum("transitions").over(Window.partitionBy("from_score")))
+
+
 def flag_raw_problems(raw: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Raw rows with an array of problem reasons (empty when the row is fine).
 
@@ -172,8 +187,6 @@ def validate_raw_extracts(flagged: DataFrame) -> DataFrame:
 
 def quarantine(flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split flagged rows into (quarantined with reasons, passed on unchanged)."""
-    bad = flagged.where(F.size("reasons") > 0)
+    bad = flagged.where(F.size("reasons") > 0).select("src", "line_no", "reasons", *RAW_FIELDS)
     good = flagged.where(F.size("reasons") == 0).drop("reasons")
     return bad, good
-
-

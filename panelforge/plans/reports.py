@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelforge.functions.codes import month_number
 from panelforge.functions.numeric import coerce_numeric
-from panelforge.functions.text import scrub_digits
+from panelforge.functions.text import scrub_digits, strip_whitespace
 from panelforge.operators import report as R
 from panelforge.plans.credit import AGE_RANGE, CARD_RANGE, KEY, LATE_RANGE, bronze_columns
 from panelforge.plans.layers import CUSTOMER
@@ -47,6 +47,21 @@ def score_dashboard(joined: DataFrame) -> DataFrame:
     return out.select("score", "total_customers", "customers", "share", "mean_income")
 
 
+def loan_kind_portfolio(banking: DataFrame) -> DataFrame:
+    """Customers per score class that hold each kind of loan, and their share of the class.
+
+    A customer with several kinds counts for each, so the shares of a class can exceed 1.
+    """
+    rows = banking.where(F.col(CUSTOMER).isNotNull()).select(F.col(SCORE).alias("score"), CUSTOMER, "Tipo_de_Emprestimo").distinct()
+    kinds = F.transform(F.split("Tipo_de_Emprestimo", ","), lambda k: strip_whitespace(
+        F.regexp_replace(strip_whitespace(k), "^and ", "")))
+    held = rows.select("score", CUSTOMER, F.explode(kinds).alias("kind")).where("kind <> ''")
+    per_kind = held.groupBy("score", "kind").agg(F.count_distinct(CUSTOMER).alias("customers"))
+    sizes = rows.groupBy(F.col("score").alias("class")).agg(F.count_distinct(CUSTOMER).alias("all"))
+    return per_kind.join(sizes, F.col("score").eqNullSafe(F.col("class"))).select(
+        "score", "kind", "customers", (F.col("customers") / F.col("all")).alias("share"))
+
+
 def score_by_month(bronze: DataFrame) -> DataFrame:
     return (bronze.where(F.col("Mes").isNotNull())
                   .groupBy("Mes", F.col(SCORE).alias("score"))
