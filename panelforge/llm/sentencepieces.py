@@ -25,6 +25,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+import sys
 
 import ahocorasick
 import numpy as np
@@ -48,19 +49,26 @@ class Pieces:
         self.texts = [sp.id_to_piece(i) for i in range(size)]
         special = [sp.is_control(i) or sp.is_unknown(i) or sp.is_byte(i) or sp.is_unused(i) for i in range(size)]
         self.bytes = {int(self.texts[i][3:5], 16): i for i in range(size) if sp.is_byte(i)}
-        self.byte_of = {i: b for b, i in self.bytes.items()}
-        self.hidden = {i for i in range(size) if sp.is_control(i)}
         self.unknown = sp.unk_id()
+        # What each id stands for when decoded: control pieces for nothing, byte pieces for their byte.
+        self.written = [b"" if sp.is_control(i) else t.encode("utf-8") for i, t in enumerate(self.texts)]
+        self.written[self.unknown] = " ⁇ ".encode("utf-8")
+        for b, i in self.bytes.items():
+            self.written[i] = bytes([b])
+        self.packed = [i.to_bytes(4, sys.byteorder) for i in range(size)]
         self.setup({t: (i, sp.get_score(i)) for i, t in enumerate(self.texts) if not special[i]}, kind)
 
     def setup(self, vocabulary: dict[str, tuple[int, float]], kind: str) -> None:
         self.vocabulary, self.kind, self.words = vocabulary, kind, {}
         self.piece = {i: t for t, (i, _) in vocabulary.items()}
+        self.length = {i: len(t) for i, t in self.piece.items()}
         self.known = {t for t in vocabulary if len(t) == 1}
-        self.together: dict[int, bool] = {}
+        # By piece: whether merging leaves it as it is after each piece seen before it.
+        self.after: dict[int, dict[int, bool]] = {i: {} for i in self.piece}
+        self.judged = 0
         self.automaton = ahocorasick.Automaton()
         for text, (i, score) in vocabulary.items():
-            self.automaton.add_word(text, (len(text), i, score))
+            self.automaton.add_word(text, (len(text), i, score, self.after[i]))
         self.automaton.make_automaton()
         crosses = any(re.search(f"[^{SPACE}]{SPACE}", t) for t in vocabulary)
         self.unit = re.compile("(?s).+" if crosses else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
@@ -79,11 +87,14 @@ class Pieces:
 
     def follows(self, left: int, right: int) -> bool:
         """Whether merging leaves these neighbours as they are; ``left`` is NONE at the start or after an unknown character."""
-        if len(self.together) > 4 * REMEMBERED:
-            self.together.clear()
+        if self.judged > 4 * REMEMBERED:
+            self.judged = 0
+            for seen in self.after.values():
+                seen.clear()
+        self.judged += 1
         before = [self.piece[left]] if left >= 0 else []
         parts = [*before, self.piece[right]]
-        known = self.together[left << 32 | right] = self.merged("".join(parts)) == parts
+        known = self.after[right][left] = self.merged("".join(parts)) == parts
         return known
 
     def segment(self, unit: str) -> list[int]:
@@ -94,25 +105,28 @@ class Pieces:
                 if c not in self.known:
                     last[i] = -1 - ord(c)
         (self._relax_merges if self.kind == "bpe" else self._relax_scores)(unit, last)
-        out, n = [], len(unit)
+        out, n, length = [], len(unit), self.length
         while n:
-            out.append(last[n])
-            n -= len(self.piece[last[n]]) if last[n] >= 0 else 1
-        return out[::-1]
+            piece = last[n]
+            out.append(piece)
+            n -= length[piece] if piece >= 0 else 1
+        out.reverse()
+        return out
 
     def _relax_merges(self, unit: str, last: list[int]) -> None:
-        together = self.together
-        for end, (length, piece, _) in self.automaton.iter(unit):
-            end += 1
-            if last[end] == NONE:
-                left = last[end - length]
-                if left < 0:
-                    if left == NONE and end > length:
-                        continue
-                    left = NONE
-                fits = together.get(left << 32 | piece)
-                if self.follows(left, piece) if fits is None else fits:
-                    last[end] = piece
+        settled = 0
+        for end, (length, piece, _, after) in self.automaton.iter(unit):
+            if end < settled:
+                continue
+            left = last[end + 1 - length]
+            if left < 0:
+                if left == NONE and end >= length:
+                    continue
+                left = NONE
+            fits = after.get(left)
+            if self.follows(left, piece) if fits is None else fits:
+                last[end + 1] = piece
+                settled = end + 1
 
     def _relax_scores(self, unit: str, last: list[int]) -> None:
         best = [0.0] + [float("-inf")] * len(unit)
@@ -123,7 +137,7 @@ class Pieces:
                 if unit[i - 1] not in self.known:
                     best[i] = best[i - 1] + self.unknown_score
 
-        for end, (length, piece, score) in self.automaton.iter(unit):
+        for end, (length, piece, score, _) in self.automaton.iter(unit):
             end += 1
             if end > done:
                 alone(end)
@@ -131,17 +145,24 @@ class Pieces:
             if best[end - length] + score > best[end]:
                 best[end], last[end] = best[end - length] + score, piece
 
-    def ids(self, unit: str) -> bytes:
-        """Packed 32-bit ids of one unit, remembered."""
+    def spelled(self, segments: list[int]) -> list[int]:
+        """Ids with characters that have no piece written as bytes, or as one unknown piece a run."""
         found: list[int] = []
-        for piece in self.segment(unit):
+        for piece in segments:
             if piece >= 0:
                 found.append(piece)
             elif self.bytes:
                 found += [self.bytes[b] for b in chr(-1 - piece).encode("utf-8", "surrogatepass")]
             elif not found or found[-1] != self.unknown:
                 found.append(self.unknown)
-        packed = np.array(found, dtype=np.int32).tobytes()
+        return found
+
+    def ids(self, unit: str) -> bytes:
+        """Packed 32-bit ids of one unit, remembered."""
+        found = self.segment(unit)
+        if min(found) < 0:
+            found = self.spelled(found)
+        packed = b"".join([self.packed[i] for i in found])
         if len(unit) <= 64:
             if len(self.words) > REMEMBERED:
                 self.words.clear()
@@ -153,12 +174,7 @@ class Pieces:
         return b"".join([known(u) or self.ids(u) for u in self.unit.findall(self.normalizer.normalize(text))])
 
     def decode(self, ids) -> str:
-        out = bytearray()
-        for i in ids:
-            if i in self.byte_of:
-                out.append(self.byte_of[i])
-            elif i not in self.hidden:
-                out += (" ⁇ " if i == self.unknown else self.texts[i]).encode("utf-8")
+        out = b"".join(map(self.written.__getitem__, ids))
         return out.decode("utf-8", "replace").replace(SPACE, " ").removeprefix(" ")
 
 
