@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelforge.functions.text import MISSING_TOKENS, null_tokens
+from panelforge.operators.model import rename_columns
 
 # The 28 raw fields of an extract, in file order.
 RAW_FIELDS = [
@@ -20,6 +21,17 @@ RAW_FIELDS = [
 ]
 LABEL_FIELD = "credit_score"
 
+# Names of the same fields in the cleaned tables, in the same order.
+PANEL_NAMES = [
+    "ID", "Id_do_Cliente", "Mes", "Nome", "Idade", "SSN", "Profissao", "Renda_Anual",
+    "Salario_Liquido_Mensal", "Numero_de_Contas_Bancarias", "Numero_de_Cartoes_de_Credito", "Taxa_de_Juros",
+    "Numero_de_Emprestimos", "Tipo_de_Emprestimo", "Atraso_na_Data_de_Vencimento", "Numero_de_Pagamentos_Atrasados",
+    "Quantidade_de_Mudancas_de_Limite", "Numero_de_Consultas_de_Credito", "Tipos_de_Creditos", "Saldo_Devedor",
+    "Taxa_de_Utilizacao_de_Credito", "Tempo_de_Uso_de_Credito_em_Meses", "Pagamento_do_Valor_Minimo",
+    "Valor_Total_em_Parcelas_Mensais", "Valor_Total_Investido_Mensalmente", "Comportamento_de_Pagamento",
+    "Saldo_Mensal", "Pontuacao_de_Credito",
+]
+
 
 def extract_schema(with_label: bool = True, position: str = "line_no") -> T.StructType:
     """All-text schema of one extract, plus its line-number column."""
@@ -31,18 +43,22 @@ def extract_schema(with_label: bool = True, position: str = "line_no") -> T.Stru
 
 def read_extract(spark: SparkSession, path: str, with_label: bool = True,
                  fmt: str = "parquet") -> DataFrame:
-    """Read one extract with a declared all-text schema (no inference).
+    """Read one extract as text, fields found by name.
 
-    Parquet files are read by column name; CSV files need a header and a
-    ``line_no`` column holding each line's position in the delivered file.
+    A CSV extract is one file with a header in any column order and letter case;
+    ``line_no`` is then the record's position in it.  Values may hold line
+    breaks, so Spark reads such a file in one task.
     """
     schema = extract_schema(with_label)
-    reader = spark.read.schema(schema)
-    if fmt == "csv":
-        return reader.csv(path, header=True, escape='"', multiLine=True,
-                          ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
-                          nullValue=None, emptyValue="")
-    return reader.format(fmt).load(path)
+    if fmt != "csv":
+        return spark.read.schema(schema).format(fmt).load(path)
+    rows = spark.read.csv(path, header=True, escape='"', multiLine=True,
+                          ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    rows = rows.toDF(*[c.strip().lower() for c in rows.columns])
+    missing = [f for f in schema.names[1:] if f not in rows.columns]
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    return rows.withColumn("line_no", F.monotonically_increasing_id() + 1).select(*schema.names)
 
 
 def null_missing_tokens(df: DataFrame, fields=RAW_FIELDS, tokens=MISSING_TOKENS) -> DataFrame:
@@ -76,3 +92,9 @@ def ingest_extracts(spark: SparkSession, test_path: str, train_path: str,
     test = read_extract(spark, test_path, with_label=False, fmt=fmt)
     train = read_extract(spark, train_path, with_label=True, fmt=fmt)
     return raw_columns(null_missing_tokens(stack_extracts([test, train])))
+
+
+def delivered_extracts(spark: SparkSession, test_path: str, train_path: str) -> DataFrame:
+    """Both extracts from CSV files, stacked as text under the names of the cleaned tables."""
+    rows = ingest_extracts(spark, test_path, train_path, fmt="csv")
+    return rename_columns(rows, {"line_no": "row_no", **dict(zip(RAW_FIELDS, PANEL_NAMES))})
