@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from panelforge.operators.blocks import DEFAULT_BLOCK_ROWS, with_block
 from panelforge.operators.group_transform import group_transform as _group_transform
-from panelforge.plans import audits, identity, layers, refresh, reports, scoring, updates
+from panelforge.plans import audits, history, identity, layers, refresh, reports, scoring, updates
 from panelforge.plans.checks import invariant_violations
 from panelforge.plans.credit import BRONZE_DDL, clean_panel as _clean_panel, stage_columns
 from panelforge.session import stored, work_root
@@ -295,6 +295,11 @@ def apply_raw_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return updates.apply_raw_updates_stored(raw_rows(spark, data_dir), update_rows(spark, data_dir), root)
 
 
+def customer_month_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each customer-month, to reproduce past reports."""
+    return history.customer_month_history(raw_rows(spark, data_dir), update_rows(spark, data_dir))
+
+
 def out_of_order_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return updates.out_of_order_updates(update_rows(spark, data_dir))
 
