@@ -1,6 +1,6 @@
 """Quality rules whose limits adapt to the language and source of a document.
 
-Five counts describe a text.  Two fixed base rules reject very short and very
+Six counts describe a text.  Two fixed base rules reject very short and very
 repetitive texts.  The other rules compare four rates with limits read from
 quantile sketches: every task sketches its rows, the sketches of a (language,
 source) pair merge into one, and those of a language merge from its sources, so
@@ -28,13 +28,13 @@ SYMBOLS = b"#*$%&|<>"
 SPACES = b" \t\n\x0b\x0c\r"
 MIN_WORDS, MAX_REPEAT_PERCENT = 50, 50
 MIN_ROWS, SPREAD = 200, 3.0
-COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
-# How far above the quartile fence a rate may lie.
-TOLERANCES = {"symbol_rate": 0.05, "dup_line_rate": 0.10, "repeat_rate": 0.30, "word_length": 2.0}
+COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_lines long"
+# How far above the quartile fence a rate may lie.  One repeated line in a text of three is no fault yet.
+TOLERANCES = {"symbol_rate": 0.05, "dup_line_rate": 0.35, "repeat_rate": 0.30, "word_length": 2.0}
 
 
-def counts_of(text: str | None) -> tuple[int, int, int, int, int]:
-    """Words, characters in words, symbols, repeated lines and words in repeated 3-word windows."""
+def counts_of(text: str | None) -> tuple[int, int, int, int, int, int]:
+    """Words, characters in words, symbols, repeated lines, words in repeated 3-word windows and lines that aren't blank."""
     text = text or ""
     raw = text.encode("utf-8", "surrogatepass")
     words = raw.split()
@@ -48,7 +48,7 @@ def counts_of(text: str | None) -> tuple[int, int, int, int, int]:
                 repeated += i + 3 - max(i, covered)
                 covered = i + 3
     return (len(words), len(text) - len(raw) + len(raw.translate(None, SPACES)),
-            len(raw) - len(raw.translate(None, SYMBOLS)), len(lines) - len(set(lines)), repeated)
+            len(raw) - len(raw.translate(None, SYMBOLS)), len(lines) - len(set(lines)), repeated, len(lines))
 
 
 def text_counts(text: Column) -> Column:
@@ -61,7 +61,7 @@ def text_counts(text: Column) -> Column:
 
 def _rates() -> dict[str, Column]:
     words = F.greatest("n_words", F.lit(1))
-    return {"symbol_rate": F.col("n_symbols") / F.greatest("word_chars", F.lit(1)), "dup_line_rate": F.col("n_dup_lines") / words,
+    return {"symbol_rate": F.col("n_symbols") / F.greatest("word_chars", F.lit(1)), "dup_line_rate": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)),
             "repeat_rate": F.col("n_repeat_words") / words, "word_length": F.col("word_chars") / words}
 
 

@@ -35,8 +35,8 @@ def test_toxicity_on_held_out_rows(spark):
 
 
 def test_quality_counts_and_limits(spark):
-    assert quality.counts_of("a b c\na b c\n\n# x") == (8, 8, 1, 1, 6)
-    assert quality.counts_of(None) == (0, 0, 0, 0, 0)
+    assert quality.counts_of("a b c\na b c\n\n# x") == (8, 8, 1, 1, 6, 3)
+    assert quality.counts_of(None) == (0, 0, 0, 0, 0, 0)
     good = [(i, " ".join(f"word{i}x{j}" for j in range(60)), "en", "s") for i in range(40)]
     bad = [(100, " ".join(f"w{j}###" for j in range(60)), "en", "s"), (101, None, None, None), (102, "of " * 80, "en", "s")]
     docs = spark.createDataFrame(good + bad, "doc_id long, text string, lang string, source string")
@@ -44,6 +44,15 @@ def test_quality_counts_and_limits(spark):
     assert [d for d, k in kept.items() if not k] == [100, 101, 102] or {d for d, k in kept.items() if not k} == {100, 101, 102}
 
 
+def test_short_boilerplate_between_long_lines_is_rejected(spark):
+    def text(doc: int, boilerplate: int) -> str:
+        lines = [" ".join(f"d{doc}l{i}w{j}" for j in range(12)) for i in range(20 - boilerplate)]
+        return "\n".join(line + "\nread more" * (i < boilerplate) for i, line in enumerate(lines))
+
+    docs = spark.createDataFrame([(i, text(i, 9 * (i == 0)), "en", "s") for i in range(40)], "doc_id long, text string, lang string, source string")
+    assert [r["doc_id"] for r in quality.apply_rules(docs).where("not kept").collect()] == [0]
+
+
 def test_contamination_matches_brute_force(spark, monkeypatch):
     monkeypatch.setattr(decontaminate, "BLOCK", 15)
     rng = random.Random(6)
