@@ -2,13 +2,16 @@
 
 Six counts describe a text.  Two fixed base rules reject very short and very
 repetitive texts.  The other rules compare four rates with limits read from
-quantile sketches: every task sketches its rows, the sketches of a (language,
-source) pair merge into one, and those of a language merge from its sources, so
-no values are collected.  A limit is the upper quartile plus ``SPREAD`` times
-the interquartile range plus a tolerance, which keeps ordinary texts when a
-source is very even.  A source with fewer than ``MIN_ROWS`` documents takes the
-limits of its language, as does any source whose own limit is laxer, so that a
-source full of junk doesn't excuse it.
+quantile sketches: every task sketches its rows and the sketches of a (language,
+source) pair merge into one, so no values are collected.  A limit is the upper
+quartile plus ``SPREAD`` times the interquartile range plus a tolerance, which
+keeps ordinary texts when a source is very even.  The limit of a language is the
+median of its sources' limits (the lower one of two), whatever their size.
+Sources with fewer than ``MIN_ROWS`` documents are too small for quartiles of
+their own; their sketches merge into groups of about that size, which count like
+a source each.  A small source takes the limits of its language, as does any
+source whose own limit is laxer, so that a source full of junk doesn't excuse it
+as long as the language has others.
 
 Defined results: a null or empty text has zero words and fails the base rules.
 Null languages and sources are groups of their own.  Every row gets a result.
@@ -74,6 +77,22 @@ def _limits(sketches: DataFrame, prefix: str) -> list[Column]:
     return out
 
 
+def _language_limits(per_source: DataFrame) -> DataFrame:
+    """The median limit of each language's sources, small ones merged into groups."""
+    small = F.col("n") < MIN_ROWS
+    sizes = per_source.groupBy(F.col("lang").alias("l")).agg(
+        F.greatest(F.floor(F.sum(F.when(small, F.col("n")).otherwise(0)) / MIN_ROWS), F.lit(1)).alias("n_groups"))
+    group = F.when(small, F.pmod(F.xxhash64("source"), F.col("n_groups")))
+    voters = per_source.join(sizes, F.col("lang").eqNullSafe(F.col("l"))).groupBy(
+        "l", group.alias("g"), F.when(~small, F.col("source")).alias("s")).agg(
+        F.sum("n").alias("n"), *(F.kll_merge_agg_double(r).alias(r) for r in TOLERANCES))
+    voters = voters.select("l", "n", *_limits(voters, "lang"))
+    # A group that stayed small has no say beside larger ones.
+    return voters.groupBy("l").agg(*(F.coalesce(
+        F.percentile_approx(F.when(F.col("n") >= MIN_ROWS, F.col(c)), 0.5), F.percentile_approx(c, 0.5)).alias(c)
+        for c in (f"lang_{r}" for r in TOLERANCES)))
+
+
 def apply_rules(docs: DataFrame) -> DataFrame:
     """Counts and verdict of every row of ``docs`` (doc_id, text, lang, source)."""
     rows = stored(docs.select("doc_id", "lang", "source", text_counts(docs["text"]).alias("c")).select(
@@ -83,9 +102,9 @@ def apply_rules(docs: DataFrame) -> DataFrame:
         100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))).withColumns(rates)
     per_source = stored(rows.where("not base_failed").groupBy("lang", "source").agg(
         F.count(F.lit(1)).alias("n"), *(F.kll_sketch_agg_double(r).alias(r) for r in rates)), "sketches")
-    per_lang = per_source.groupBy(F.col("lang").alias("l")).agg(*(F.kll_merge_agg_double(r).alias(r) for r in rates))
+    per_lang = _language_limits(per_source)
     own = per_source.select("lang", "source", "n", *_limits(per_source, "own"))
-    limits = own.join(per_lang.select("l", *_limits(per_lang, "lang")), F.col("lang").eqNullSafe(F.col("l")), "left")
+    limits = own.join(per_lang, F.col("lang").eqNullSafe(F.col("l")), "left")
     for r in rates:
         shared = F.col(f"lang_{r}")
         limits = limits.withColumn(f"max_{r}", F.when(F.col("n") < MIN_ROWS, shared).otherwise(F.least(f"own_{r}", shared)))

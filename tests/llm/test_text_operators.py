@@ -53,6 +53,17 @@ def test_short_boilerplate_between_long_lines_is_rejected(spark):
     assert [r["doc_id"] for r in quality.apply_rules(docs).where("not kept").collect()] == [0]
 
 
+def test_large_junk_source_does_not_set_the_limit(spark):
+    def text(doc: int, mark: str) -> str:
+        return " ".join(f"d{doc}w{j}{mark}" for j in range(60))
+
+    # Three tidy sources, many tiny tidy ones and a junk source with half of all rows.
+    tidy = [(i, text(i, ""), "en", f"s{i % 3}" if i < 660 else f"t{i % 90}") for i in range(1000)]
+    junk = [(i, text(i, "###"), "en", "junk") for i in range(1000, 2000)]
+    docs = spark.createDataFrame(tidy + junk, "doc_id long, text string, lang string, source string")
+    assert {r["doc_id"] for r in quality.apply_rules(docs).where("kept").collect()} == set(range(1000))
+
+
 def test_contamination_matches_brute_force(spark, monkeypatch):
     monkeypatch.setattr(decontaminate, "BLOCK", 15)
     rng = random.Random(6)
