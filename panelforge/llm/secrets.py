@@ -7,6 +7,9 @@ inflated; every layer is scanned again and put back on the worklist until none
 yields another.  A layer equal to one that it came out of is a cycle and ends
 there.  Each find maps to the characters of the original text that encode it.
 
+Layers hold one character for each byte, whether or not the bytes are text: all
+patterns are plain ASCII, and compressed data is found wherever it starts.
+
 Spans are ``kind:start:end`` in code points, end exclusive.
 
 Defined results: a null text counts as empty and has no spans; redacting leaves
@@ -16,14 +19,14 @@ it null.  Inflated data is scanned in overlapping pieces, so memory stays bounde
 from __future__ import annotations
 
 import base64
-import binascii
 import bz2
 import hashlib
 import lzma
 import re
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import pandas as pd
 from pyspark.sql import Column
@@ -35,10 +38,13 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 _NAMES = ("passw", "secret", "token", "api")
-_ESCAPED = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+")
-_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
-_INFLATERS = ((b"\x1f\x8b", lambda: zlib.decompressobj(31)), (b"\x78", zlib.decompressobj),
-              (b"BZh", bz2.BZ2Decompressor), (b"\xfd7zXZ", lzma.LZMADecompressor))
+_ESCAPED = re.compile(r"%([0-9A-Fa-f]{2})|\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
+# Byte strings written with \x also shorten some bytes.
+_LITERAL = re.compile(_ESCAPED.pattern + r"""|\\([abfnrtv\\'"])""")
+_SHORT = dict(zip("abfnrtv\\'\"", "\a\b\f\n\r\t\v\\'\""))
+_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}(?=(={0,2}))")
+_PACKED = re.compile(rb"\x1f\x8b\x08|x[\x01\x5e\x9c\xda]|BZh[1-9](?:1AY&SY|\x17rE8P\x90)|\xfd7zXZ\0")
+_ENGINES = {b"\x1f": lambda: zlib.decompressobj(31), b"x": zlib.decompressobj, b"B": bz2.BZ2Decompressor, b"\xfd": lzma.LZMADecompressor}
 PIECE, OVERLAP = 4 << 20, 64 << 10
 SPANS = "n_assign long, n_access long, n_hex long, base_sha256 string, spans string"
 
@@ -55,94 +61,114 @@ def plain_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def _unescape(text: str) -> tuple[str, array] | None:
+def _unescape(text: str, plus: str = "+") -> tuple[str, array] | None:
     """The text without escapes and where each of its characters (and its end) was."""
     parts, at, done = [], array("q"), 0
-    for m in _ESCAPED.finditer(text):
-        run = m[0]
-        code, width, unit = ("utf-16-be", 6, 2) if run[1] == "u" else ("utf-8", 3 if run[0] == "%" else 4, 1)
-        try:
-            plain = bytes.fromhex(run.replace("%", "").replace("\\u", "").replace("\\x", "")).decode(code)
-        except UnicodeDecodeError:
-            continue
-        parts += [text[done:m.start()], plain]
-        at.extend(range(done, m.start()))
-        place = m.start()
-        for c in plain:
-            at.append(place)
-            place += width * len(c.encode(code)) // unit
+    for m in (_LITERAL if "\\x" in text else _ESCAPED).finditer(text):
+        parts += [text[done:m.start()].replace("+", plus), _SHORT[m[4]] if m.lastindex == 4 else chr(int(m[m.lastindex], 16))]
+        at.extend(range(done, m.start() + 1))
         done = m.end()
     if not done:
         return None
     at.extend(range(done, len(text) + 1))
-    return "".join([*parts, text[done:]]), at
-
-
-def _inflated(raw: bytes) -> Iterator[str]:
-    """Compressed data as text, in overlapping pieces; nothing if it isn't compressed text."""
-    for magic, make in _INFLATERS:
-        if raw.startswith(magic):
-            engine, tail = make(), b""
-            try:
-                while not engine.eof:
-                    piece = engine.decompress(raw, PIECE)
-                    raw = getattr(engine, "unconsumed_tail", b"")
-                    if not piece:
-                        break
-                    yield (tail + piece).decode("utf-8", "replace")
-                    tail = piece[-OVERLAP:]
-            except (zlib.error, OSError, lzma.LZMAError, EOFError):
-                return
-
-
-def _decoded(run: str) -> Iterator[str]:
-    bare = run.rstrip("=").translate({ord("-"): "+", ord("_"): "/"})
-    try:
-        raw = base64.b64decode(bare + "=" * (-len(bare) % 4))
-    except binascii.Error:
-        return
-    found = False
-    for piece in _inflated(raw):
-        found = True
-        yield piece
-    if not found:
+    return "".join([*parts, text[done:].replace("+", plus)]), at
+
+
+class _Inflated:
+    """The pieces of compressed data that comes in pieces itself; ``used`` counts the bytes read."""
+
+    def __init__(self, pieces: Iterable[bytes]):
+        self.pieces, self.used = pieces, 0
+
+    def __iter__(self) -> Iterator[bytes]:
+        engine = None
         try:
-            text = raw.decode("utf-8")
-        except UnicodeDecodeError:
+            for rest in self.pieces:
+                while True:
+                    if engine is None:
+                        if not _PACKED.match(rest):
+                            return
+                        engine = _ENGINES[bytes(rest[:1])]()
+                    before = len(rest)
+                    piece = engine.decompress(rest, PIECE)
+                    rest = engine.unused_data if engine.eof else getattr(engine, "unconsumed_tail", b"")
+                    self.used += before - len(rest)
+                    if piece:
+                        yield piece
+                    if engine.eof:  # another stream may follow
+                        engine = None
+                        if not rest:
+                            break
+                    elif not piece and not rest:
+                        break
+        except (zlib.error, OSError, lzma.LZMAError, EOFError):
             return
-        if "".join(text.split()).isprintable():
-            yield text
+
+
+def _content(raw: bytes) -> Iterator[str]:
+    """What compressed data holds under all its compressed layers, in overlapping pieces."""
+    pieces, seen = iter([raw]), set()
+    while True:
+        head = b""
+        while len(head) < 16 and (piece := next(pieces, None)):
+            head += piece
+        pieces = chain([head], [] if (second := next(pieces, None)) is None else chain([second], pieces))
+        if head in seen or not any(_Inflated([head])):
+            break
+        seen.add(head)
+        pieces = iter(_Inflated(pieces if second is not None else [head]))
+    tail = b""
+    for piece in pieces:
+        yield (tail + piece).decode("latin-1")
+        tail = piece[-OVERLAP:]
+
+
+def _packed_layers(layer: str) -> Iterator[tuple[int, int, str]]:
+    """(start, end, content) of compressed data in a layer."""
+    raw, done = memoryview(layer.encode("latin-1", "replace")), 0
+    while m := _PACKED.search(raw, done):
+        done = m.start() + 1
+        outer = _Inflated([raw[m.start():]])
+        if sum(map(len, outer)):
+            done = m.start() + outer.used
+            for piece in _content(bytes(raw[m.start():done])):
+                yield m.start(), done, piece
+
+
+def _base64_layers(layer: str) -> Iterator[tuple[str, int, int]]:
+    """(content, start, end) of decoded runs."""
+    for m in _BASE64.finditer(layer):
+        bare = m[0].translate({ord("-"): "+", ord("_"): "/"})
+        bare = bare[:-1] if len(bare) % 4 == 1 else bare
+        yield base64.b64decode(bare + "=" * (-len(bare) % 4)).decode("latin-1"), m.start(), m.end(1)
 
 
 def all_spans(text: str) -> list[tuple[int, int, int]]:
     """Plain spans and those found in decoded layers, mapped to the original text."""
     found = set(plain_spans(text))
-    work = [(text, None, (0, len(text)), frozenset())]
+    work: list[tuple[str, Callable, frozenset]] = [(text, lambda start, end: (start, end), frozenset())]
     while work:
-        layer, at, whole, above = work.pop()
+        layer, where, above = work.pop()
+        below = above | {layer}
 
-        def where(start: int, end: int) -> tuple[int, int]:
-            return (start, end) if above == frozenset() and at is None else whole if at is None else (at[start], at[end])
+        def add(child: str, place: Callable, spans: list[tuple[int, int, int]]) -> None:
+            if child not in below:
+                found.update((a, kind, b) for start, kind, end in spans for a, b in [place(start, end)])
+                work.append((child, place, below))
 
-        below = above | {layer}
-        inner: list[tuple] = []
         if ("%" in layer or "\\" in layer) and (plain := _unescape(layer)):
-            unescaped, places = plain
-            if at is not None:
-                places = array("q", (at[p] for p in places))
-            elif above:
-                places = None
-            inner.append((unescaped, places, whole))
-        for m in _BASE64.finditer(layer):
-            inner += [(piece, None, where(m.start(), m.end())) for piece in _decoded(m[0])]
-        for child, places, span in inner:
-            if child in below:
-                continue
-            for start, kind, end in plain_spans(child):
-                a, b = (places[start], places[end]) if places is not None else span
-                if places is None or b - a != end - start:  # what holds no escape was found above
-                    found.add((a, kind, b))
-            work.append((child, places, span, below))
+            variants = [plain]
+            if "%" in layer and "+" in layer and _PACKED.search(plain[0].encode("latin-1", "replace")):
+                variants.append(_unescape(layer, " "))  # forms write a space as +
+            for child, at in variants:
+                # What holds no escape was found above.
+                spans = [x for x in plain_spans(child) if at[x[2]] - at[x[0]] != x[2] - x[0]]
+                add(child, lambda start, end, at=at, where=where: where(at[start], at[end]), spans)
+        if above:
+            for a, b, child in _packed_layers(layer):
+                add(child, lambda start, end, span=where(a, b): span, plain_spans(child))
+        for child, a, b in _base64_layers(layer):
+            add(child, lambda start, end, span=where(a, b): span, plain_spans(child))
     return sorted(found)
 
 

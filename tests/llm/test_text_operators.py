@@ -1,12 +1,14 @@
 """Scores, rules, contamination, pieces, pairs, pages and secrets on small made-up rows."""
 
 import base64
+import bz2
 import gzip
 import hashlib
+import lzma
 import os
 import random
 import zlib
-from urllib.parse import quote
+from urllib.parse import quote, quote_plus
 
 import numpy as np
 import sentencepiece
@@ -149,3 +151,15 @@ def test_secrets_in_layers(spark):
     rows = table.select(secrets.redact(F.col("text")).alias("t"), secrets.scan(F.col("text")).alias("s")).collect()
     assert [r["t"] for r in rows] == ['<secret>" x', None, "", "<secret>"]
     assert rows[1]["s"]["base_sha256"] == hashlib.sha256(b"").hexdigest() and os.environ["TOKENIZER_DIR"]
+
+
+def test_secrets_in_nested_compression(monkeypatch):
+    monkeypatch.setattr(secrets, "PIECE", 1000)
+    plain = b'token = "0b96a8c8d79c4a5085c919698889f59b72ab7bb6"'  # made up for the test
+    twice = gzip.compress(gzip.compress(plain, mtime=0), mtime=0)
+    large = gzip.compress(gzip.compress(random.Random(3).randbytes(9000) + plain, mtime=0), mtime=0)
+    wrapped = [base64.b64encode(twice).decode(), base64.b64encode(zlib.compress(lzma.compress(bz2.compress(twice)))).decode(), quote(twice), quote_plus(twice),
+               "".join(f"%{b:02X}" for b in twice), "".join(f"\\x{b:02x}" for b in twice), repr(twice)[2:-1], base64.b64encode(large).decode()]
+    for text in wrapped:
+        spans = secrets.all_spans(f"é {text} end")
+        assert {k for _, k, _ in spans} == {0, 2} and all(2 <= a < b <= 2 + len(text) for a, _, b in spans), text[:80]
