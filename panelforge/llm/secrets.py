@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import base64
 import bz2
+import codecs
 import hashlib
 import lzma
 import re
@@ -42,7 +43,8 @@ _ESCAPED = re.compile(r"%([0-9A-Fa-f]{2})|\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2}
 # Byte strings written with \x also shorten some bytes.
 _LITERAL = re.compile(_ESCAPED.pattern + r"""|\\([abfnrtv\\'"])""")
 _SHORT = dict(zip("abfnrtv\\'\"", "\a\b\f\n\r\t\v\\'\""))
-_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}(?=(={0,2}))")
+_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}")
+_NEXT_LINE = re.compile(r"""(?:\r?\n|(?:\\r)?\\n)[ \t>]*([A-Za-z0-9+/_-]{16,}|[A-Za-z0-9+/_-]+(?=[="'<)\\]|[ \t]*(?:[\r\n]|\Z)))""")
 _PACKED = re.compile(rb"\x1f\x8b\x08|x[\x01\x5e\x9c\xda]|BZh[1-9](?:1AY&SY|\x17rE8P\x90)|\xfd7zXZ\0")
 _ENGINES = {b"\x1f": lambda: zlib.decompressobj(31), b"x": zlib.decompressobj, b"B": bz2.BZ2Decompressor, b"\xfd": lzma.LZMADecompressor}
 PIECE, OVERLAP = 4 << 20, 64 << 10
@@ -135,12 +137,48 @@ def _packed_layers(layer: str) -> Iterator[tuple[int, int, str]]:
                 yield m.start(), done, piece
 
 
-def _base64_layers(layer: str) -> Iterator[tuple[str, int, int]]:
-    """(content, start, end) of decoded runs."""
-    for m in _BASE64.finditer(layer):
-        bare = m[0].translate({ord("-"): "+", ord("_"): "/"})
-        bare = bare[:-1] if len(bare) % 4 == 1 else bare
-        yield base64.b64decode(bare + "=" * (-len(bare) % 4)).decode("latin-1"), m.start(), m.end(1)
+def _is_text(raw: bytes) -> bool:
+    try:
+        codecs.utf_8_decode(raw, "strict", False)
+    except UnicodeDecodeError:
+        return bool(_PACKED.match(raw))
+    return True
+
+
+def _base64_layers(layer: str) -> Iterator[tuple[str, int, int, int, int]]:
+    """Decoded runs: (content, start of the run, offset in the content from which on it is sound, where that was, end)."""
+    done = 0
+    while m := _BASE64.search(layer, done):
+        lines, done, width = [m.span()], m.end(), 0
+        # Wrapped lines are equally long, but for the first, which may hold more than the code, and the last.
+        while layer[done:done + 1] != "=" and (n := _NEXT_LINE.match(layer, done)):
+            size, first = len(n[1]), lines[0][1] - lines[0][0]
+            if width and (size > width or size < width < first and len(lines) == 2):
+                break
+            lines.append(n.span(1))
+            done = n.end(1)
+            if size < width:
+                break
+            width = size
+        while layer[done:done + 1] == "=" and done < lines[-1][1] + 2:
+            done += 1
+        at, starts = array("q"), []
+        run = "".join(layer[a:b] for a, b in lines)
+        for a, b in lines:
+            starts.append(len(at))
+            at.extend(range(a, b))
+        # What stands before the encoded part, such as the path of a URL, shifts it; each shift is decoded once.
+        starts = sorted({*starts, *(x.end() for x in re.finditer("[/_-]", run))})
+        plain = run.translate({ord("-"): "+", ord("_"): "/"})
+        for shift in range(4):
+            own = [x for x in starts if x % 4 == shift and len(run) - x > 7]
+            if not own:
+                continue
+            bare = plain[own[0]:]
+            bare = bare[:-1] if len(bare) % 4 == 1 else bare
+            raw = base64.b64decode(bare + "=" * (-len(bare) % 4))
+            sound = next((x for x in own if _is_text(raw[(x - own[0]) // 4 * 3:(x - own[0]) // 4 * 3 + 24])), own[0])
+            yield raw.decode("latin-1"), at[own[0]], (sound - own[0]) // 4 * 3, at[sound], done
 
 
 def all_spans(text: str) -> list[tuple[int, int, int]]:
@@ -164,11 +202,17 @@ def all_spans(text: str) -> list[tuple[int, int, int]]:
                 # What holds no escape was found above.
                 spans = [x for x in plain_spans(child) if at[x[2]] - at[x[0]] != x[2] - x[0]]
                 add(child, lambda start, end, at=at, where=where: where(at[start], at[end]), spans)
+        if "\0" in layer and above:  # two bytes a character
+            at = array("q", (i for i, c in enumerate(layer) if c != "\0"))
+            at.append(len(layer))
+            child = layer.replace("\0", "")
+            add(child, lambda start, end, at=at, where=where: where(at[start], at[end]), plain_spans(child))
         if above:
             for a, b, child in _packed_layers(layer):
                 add(child, lambda start, end, span=where(a, b): span, plain_spans(child))
-        for child, a, b in _base64_layers(layer):
-            add(child, lambda start, end, span=where(a, b): span, plain_spans(child))
+        for child, first, offset, sound, last in _base64_layers(layer):
+            spans = where(first, last), where(sound, last)
+            add(child, lambda start, end, offset=offset, spans=spans: spans[start >= offset], plain_spans(child))
     return sorted(found)
 
 

@@ -163,3 +163,15 @@ def test_secrets_in_nested_compression(monkeypatch):
     for text in wrapped:
         spans = secrets.all_spans(f"é {text} end")
         assert {k for _, k, _ in spans} == {0, 2} and all(2 <= a < b <= 2 + len(text) for a, _, b in spans), text[:80]
+
+
+def test_secrets_in_common_base64_forms():
+    plain = 'token = "0b96a8c8d79c4a5085c919698889f59b72ab7bb6"'  # made up for the test
+    code = base64.b64encode(plain.encode()).decode()
+    marked = [base64.b64encode((mark + plain).encode()).decode() for mark in ("\ufeff", "\0", "\x1b[31m", "\u200b")]
+    words = " ".join(f"word{i}" for i in range(60))
+    lines = [base64.encodebytes(x).decode().strip() for x in ((words[:40] + plain + words).encode(), gzip.compress((words + plain).encode()))]
+    for text in [*marked, *lines, *(x.replace("\n", "\r\n  ") for x in lines), base64.b64encode(plain.encode("utf-16")).decode()]:
+        assert {(a, b) for a, _, b in secrets.all_spans(f"é {text} end")} == {(2, 2 + len(text))}, text
+    for path in ("x.org/download/", "x.org/a/", "x.org/ab-c/", "x.org/abc_d/"):
+        assert {(a, b) for a, _, b in secrets.all_spans(path + code)} == {(len(path), len(path + code))}, path
