@@ -34,7 +34,9 @@ from pyspark.sql import functions as F
 FIT_PAGES, LAYOUTS, TREES, DEPTH, BINS, RATE = 200, 4, 60, 4, 16, 0.3
 CUT = 1.8  # how much evidence (in log odds) it takes to cut an element out of the article
 
-_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|select)\b.*?(?:</\1\s*>|\Z)"""
+# A self-closed svg is empty; names that only begin like a skipped element, such as svg-icon, are elements of their own.
+_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<svg(?=[\s/])(?:"[^"]*"|'[^']*'|[^'">])*+(?<=/)>"""
+                    r"""|<(script|style|noscript|template|svg|textarea|select)(?=[\s/>]).*?(?:</\1\s*>|\Z)"""
                     r"""|<(/?)([a-z][\w:-]*)((?:"[^"]*"|'[^']*'|[^'">])*+)>|<[!?/a-z][^>]*(?:>|\Z)""", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _MARK = re.compile(r"data-part=(\d)")

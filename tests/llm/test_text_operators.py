@@ -137,6 +137,12 @@ def test_main_text_of_unseen_layouts():
     assert main_text.Page(None).text([True]) == ""
 
 
+def test_only_whole_names_of_skipped_elements_are_skipped():
+    for icon in ("<svg-icon></svg-icon>", "<select-menu></select-menu>", "<template-card></template-card>", "<svg/>", '<svg class="a>b" />', "<svg><path d='M0'/>x</svg>", "<select\n><option>x</select>"):
+        page = main_text.Page(f"<div>{icon}<p>Some text.</p></div><svg>x</svg><p>More.</p>")
+        assert page.text([True] * len(page.tags)) == "Some text.\n\nMore.", icon
+
+
 def test_secrets_in_layers(spark):
     plain = 'token = "0b96a8c8d79c4a5085c919698889f59b72ab7bb6"'  # made up for the test
     wrapped = [quote(plain), base64.b64encode(plain.encode()).decode(), base64.b64encode(gzip.compress(plain.encode() * 3)).decode(),
