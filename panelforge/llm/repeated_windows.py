@@ -3,13 +3,12 @@
 A word goes if any window of ``WINDOW`` words that covers it also starts earlier:
 in a document with a smaller id, or further up in the same one.
 
-First pass, a count-min prefilter: every task sketches its texts as counts of
-window anchors (see ``anchors``), the sketches merge by adding up, and a window's
-estimate is the count of its anchor.  Estimates are never too low, so a window
-estimated to occur once does.  The sketch is sparse and spread over the cluster
-by anchor; no task or driver holds it whole.
+First pass, a prefilter: every task lists the window anchors of its texts (see
+``anchors``), and the lists are grouped by anchor.  Equal windows have equal
+anchors, so a window whose anchor occurs once occurs once.  The groups are spread
+over the cluster; no task or driver holds them all.
 
-Second pass: only windows estimated to be repeated are grouped, exactly, by their
+Second pass: only windows whose anchor is repeated are grouped, exactly, by their
 own hash, and the earliest of each stays.  Exact copies of a text are told apart
 by document id alone and take no part in either pass.
 
