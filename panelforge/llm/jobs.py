@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelforge.llm import decontaminate, quality, secrets, sentencepieces, simhash, toxicity
+from panelforge.llm import decontaminate, mixing, quality, secrets, sentencepieces, simhash, token_alignment, toxicity
 from panelforge.llm.common import read_table
 from panelforge.llm.main_text import extract
 from panelforge.llm.repeated_bytes import remove_repeated_bytes
@@ -65,3 +65,14 @@ def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the 200-byte strings that occur more than once in the corpus."""
     return remove_repeated_bytes(read_table(spark, data_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document."""
+    return token_alignment.aligned_summary(read_table(spark, data_dir, "documents"), *token_alignment.default_files())
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that each document gives to a mix of 150% of the corpus, no source read more than twice."""
+    mixed = mixing.mix(read_table(spark, data_dir, "documents"), cycle=(5, 2, 1), share=1.5, epochs=2)
+    return mixed.select("doc_id", "size", "source_size", "target", "taken")
