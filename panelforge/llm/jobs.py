@@ -69,7 +69,7 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tokens of two vocabularies line up in every document."""
-    return token_alignment.aligned_summary(read_table(spark, data_dir, "documents"), *token_alignment.default_files())
+    return token_alignment.aligned_summary(read_table(spark, data_dir, "documents"), token_alignment.default_files())
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,14 +28,15 @@ import hashlib
 import json
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 import tokenizers
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelforge.session import stored
@@ -46,7 +47,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 # The fast splitter runs out of stack on white space much longer than this.
 LONG_GAP = re.compile(r"\s{1000}")
 ALIGNED = "struct<a: array<int>, b: array<int>, a_sizes: array<int>, b_sizes: array<int>>"
-COUNTS = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
+LINKED = "struct<n_a: long, n_b: long, n_groups: long, groups_sha256: string, a: array<int>, b: array<int>>"
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -127,52 +128,48 @@ def _spelled(vocabulary: ByteLevel | Pieces, ids: list[int], want: bytes) -> boo
     return b"".join(map(vocabulary.written.__getitem__, ids)) == want
 
 
-def align(docs: DataFrame, byte_level_path: str, piece_path: str, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key`` with the token ids ``a`` and ``b`` of each text and the number of tokens in each group.
-
-    ``a_sizes[g]`` tokens of A and ``b_sizes[g]`` tokens of B cover the bytes of group g.
-    """
+def _aligner(paths: tuple[str, str]) -> Callable[[str | None], list[np.ndarray]]:
+    """A function from a text to its ids in A and in B and the number of each group's tokens in A and in B."""
     files = []
-    for path in (byte_level_path, piece_path):
+    for path in paths:
         with open(path, "rb") as f:
             files.append(f.read())
-    nothing = [np.empty(0, np.int32)] * 4
-
-    def aligned(content: str | None) -> list[np.ndarray]:
-        if not content:
-            return nothing
-        (first, a_bytes), (second, b_bytes) = loaded(ByteLevel, files[0]), loaded(Pieces, files[1])
-        a, b, want = first.ids(content), second.ids(content), b" " + content.encode("utf-8")
-        if not (_spelled(first, a, want) and _spelled(second, b, want)):
-            return nothing
-        a, b = np.array(a, dtype=np.int32), np.array(b, dtype=np.int32)
-        ends = group_ends(np.cumsum(a_bytes[a]), np.cumsum(b_bytes[b]))
-        return [a, b, _sizes(ends[:len(a)]), _sizes(ends[len(a):])]
+
+    def aligned(text: str | None) -> list[np.ndarray]:
+        if text:
+            (first, a_bytes), (second, b_bytes) = loaded(ByteLevel, files[0]), loaded(Pieces, files[1])
+            a, b, want = first.ids(text), second.ids(text), b" " + text.encode("utf-8")
+            if _spelled(first, a, want) and _spelled(second, b, want):
+                a, b = np.array(a, dtype=np.int32), np.array(b, dtype=np.int32)
+                ends = group_ends(np.cumsum(a_bytes[a]), np.cumsum(b_bytes[b]))
+                return [a, b, _sizes(ends[:len(a)]), _sizes(ends[len(a):])]
+        return [np.empty(0, np.int32)] * 4
+    return aligned
+
+
+def align(text: Column, paths: tuple[str, str]) -> Column:
+    """Token ids ``a`` and ``b`` of a text column and its groups.
+
+    ``a_sizes[g]`` tokens of A and ``b_sizes[g]`` tokens of B cover the bytes of group g.
+    """
+    aligned = _aligner(paths)
 
     def run(texts: pa.Array) -> pa.Array:
         rows = [aligned(t.as_py()) for t in texts]
-        columns = [_lists([r[k] for r in rows]) for k in range(4)]
-        return pa.StructArray.from_arrays(columns, names=["a", "b", "a_sizes", "b_sizes"])
-    return docs.select(key, F.arrow_udf(run, ALIGNED)(F.col(text)).alias("x")).select(key, "x.*")
+        return pa.StructArray.from_arrays([_lists([r[k] for r in rows]) for k in range(4)], names=["a", "b", "a_sizes", "b_sizes"])
+    return F.arrow_udf(run, ALIGNED)(text)
 
 
-def _last(ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    return ids[np.cumsum(sizes) - 1]
+_numbers = [np.empty(0, dtype=object)]
 
 
-def link_counts(aligned: DataFrame) -> DataFrame:
-    """(a, b, n): how often each two ids end a group together."""
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b, a_sizes, b_sizes = (batch.column(k).flatten().to_numpy(zero_copy_only=False) for k in range(4))
-            # Groups don't cross texts, so the sizes of a batch run on from text to text.
-            pairs, n = np.unique(_last(a, a_sizes).astype(np.int64) << 32 | _last(b, b_sizes), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs >> 32), pa.array(pairs & 0xFFFFFFFF), pa.array(n)], names=["a", "b", "n"])
-    found = aligned.select("a", "b", "a_sizes", "b_sizes").mapInArrow(run, "a long, b long, n long")
-    return found.groupBy("a", "b").agg(F.sum("n").alias("n"))
+def _decimal(upto: int) -> np.ndarray:
+    if len(_numbers[0]) <= upto:
+        _numbers[0] = np.array([str(i) for i in range(2 * upto + 1)], dtype=object)
+    return _numbers[0]
 
 
-def _written_groups(a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> str:
+def written_groups(a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> str:
     """``a1,a2|b1;a3|b2,b3``: the ids of each group."""
     a_ends, b_ends = np.cumsum(a_sizes), np.cumsum(b_sizes)
     out = np.empty(2 * (len(a) + len(b)), dtype=object)
@@ -184,46 +181,55 @@ def _written_groups(a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes:
     return "".join(out[:-1].tolist())
 
 
-_numbers = [np.empty(0, dtype=object)]
+def linked(text: Column, paths: tuple[str, str]) -> Column:
+    """Counts and a digest of the groups of a text column, and the two ids ``a`` and ``b`` of each link."""
+    aligned = _aligner(paths)
 
+    def run(texts: pa.Array) -> pa.Array:
+        numbers, digests, links = [], [], []
+        for text in texts:
+            a, b, a_sizes, b_sizes = found = aligned(text.as_py())
+            numbers.append((len(a), len(b), len(a_sizes)))
+            digests.append(hashlib.sha256(written_groups(*found).encode()).hexdigest() if len(a) else "")
+            links.append((a[np.cumsum(a_sizes) - 1], b[np.cumsum(b_sizes) - 1]) if len(a) else (a, b))
+        columns = [pa.array([n[k] for n in numbers], pa.int64()) for k in range(3)]
+        columns += [pa.array(digests, pa.string()), *(_lists([x[k] for x in links]) for k in range(2))]
+        return pa.StructArray.from_arrays(columns, names=["n_a", "n_b", "n_groups", "groups_sha256", "a", "b"])
+    return F.arrow_udf(run, LINKED)(text)
 
-def _decimal(upto: int) -> np.ndarray:
-    if len(_numbers[0]) <= upto:
-        _numbers[0] = np.array([str(i) for i in range(2 * upto + 1)], dtype=object)
-    return _numbers[0]
+
+def _pairs(a: pa.Array, b: pa.Array) -> np.ndarray:
+    """Both ids of each link in one number."""
+    return a.flatten().to_numpy().astype(np.int64) << 32 | b.flatten().to_numpy()
+
+
+def link_counts(links: DataFrame) -> DataFrame:
+    """(pair, n): how often each two ids are linked in rows of (a, b)."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs, n = np.unique(_pairs(*batch.columns), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], names=["pair", "n"])
+    return links.select("a", "b").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
 
 
-def summarize(aligned: DataFrame, key: str = "doc_id") -> DataFrame:
+def aligned_summary(docs: DataFrame, paths: tuple[str, str]) -> DataFrame:
     """Counts and a digest of the groups of each text, with the corpus-wide support of its links.
 
     ``n_best`` counts links that are the most frequent one of their id in B, and
     ``count_sum`` adds up how often each link occurs in the corpus.
     """
-    counts = link_counts(aligned).toPandas()  # bounded by the vocabularies, see above
-    pairs = (counts["a"].to_numpy(np.int64) << 32) | counts["b"].to_numpy(np.int64)
-    order = np.argsort(pairs)
-    pairs, n = pairs[order], counts["n"].to_numpy(np.int64)[order]
-    best = n == counts.groupby("b")["n"].transform("max").to_numpy(np.int64)[order]
-
-    def row(a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> tuple:
-        if not len(a):
-            return 0, 0, 0, 0, 0, 0, ""
-        links = np.searchsorted(pairs, _last(a, a_sizes).astype(np.int64) << 32 | _last(b, b_sizes))
-        digest = hashlib.sha256(_written_groups(a, b, a_sizes, b_sizes).encode()).hexdigest()
-        return len(a), len(b), len(a_sizes), len(links), int(best[links].sum()), int(n[links].sum()), digest
-
-    def run(a: pa.Array, b: pa.Array, a_sizes: pa.Array, b_sizes: pa.Array) -> pa.Array:
-        columns = [(c.offsets.to_numpy(), c.values.to_numpy()) for c in (a, b, a_sizes, b_sizes)]
-        rows = [row(*(values[at[i]:at[i + 1]] for at, values in columns)) for i in range(len(a))]
-        numbers = [pa.array([r[k] for r in rows], pa.int64()) for k in range(len(COUNTS))]
-        return pa.StructArray.from_arrays([*numbers, pa.array([r[-1] for r in rows], pa.string())], names=[*COUNTS, "groups_sha256"])
-    kind = f"struct<{', '.join(f'{c}: long' for c in COUNTS)}, groups_sha256: string>"
-    return aligned.select(key, F.arrow_udf(run, kind)("a", "b", "a_sizes", "b_sizes").alias("x")).select(key, "x.*")
-
-
-def aligned_summary(docs: DataFrame, byte_level_path: str, piece_path: str) -> DataFrame:
-    """Align all texts and summarize each; the token ids are stored between the two passes."""
-    return summarize(stored(align(docs, byte_level_path, piece_path), "aligned-tokens"))
+    links = stored(docs.select("doc_id", linked(F.col("text"), paths).alias("x")).select("doc_id", "x.*"), "token-links")
+    counts = link_counts(links).toPandas().sort_values("pair")  # bounded by the vocabularies, see above
+    known, n = counts["pair"].to_numpy(np.int64), counts["n"].to_numpy(np.int64)
+    best = n == counts.groupby(known & 0xFFFFFFFF)["n"].transform("max").to_numpy(np.int64)
+
+    def run(a: pa.Array, b: pa.Array) -> pa.Array:
+        at, ends = np.searchsorted(known, _pairs(a, b)), np.cumsum([0, *pc.list_value_length(a).to_pylist()])
+        sums = [np.diff(np.append(0, np.cumsum(x[at]))[ends]) for x in (best.astype(np.int64), n)]
+        return pa.StructArray.from_arrays([pa.array(x) for x in sums], names=["n_best", "count_sum"])
+    support = F.arrow_udf(run, "struct<n_best: long, count_sum: long>")("a", "b")
+    return links.withColumn("x", support).select(
+        "doc_id", "n_a", "n_b", "n_groups", F.size("a").cast("long").alias("n_links"), "x.n_best", "x.count_sum", "groups_sha256")
 
 
 def default_files() -> tuple[str, str]:

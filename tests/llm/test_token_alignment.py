@@ -69,18 +69,18 @@ def plain_rows(vocabularies) -> list[tuple]:
 
 def test_summary_equals_set_comparison(spark, vocabularies):
     docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(TEXTS)], "doc_id long, text string, n_a string").repartition(3)
-    rows = aligned_summary(docs, *default_files()).orderBy("doc_id").collect()
+    rows = aligned_summary(docs, default_files()).orderBy("doc_id").collect()
     assert [tuple(r)[1:] for r in rows] == plain_rows(vocabularies)
 
 
 def test_tokens_and_group_sizes(spark, vocabularies):
     whole, pieces = vocabularies
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(TEXTS)], "doc_id long, text string")
-    for row, text in zip(align(docs, *default_files()).orderBy("doc_id").collect(), TEXTS):
+    for row, text in zip(docs.select("doc_id", align(docs["text"], default_files()).alias("x")).orderBy("doc_id").select("x.*").collect(), TEXTS):
         if text and "▁" not in text:
             assert row.a == whole.encode(" " + text, add_special_tokens=False).ids and row.b == pieces.encode(text)
         assert (sum(row.a_sizes), sum(row.b_sizes), len(row.a_sizes)) == (len(row.a), len(row.b), len(row.b_sizes))
 
 
 def test_empty_table(spark):
-    assert aligned_summary(spark.createDataFrame([], "doc_id long, text string"), *default_files()).count() == 0
+    assert aligned_summary(spark.createDataFrame([], "doc_id long, text string"), default_files()).count() == 0
