@@ -14,10 +14,8 @@ import os
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from panelforge.operators.blocks import DEFAULT_BLOCK_ROWS, with_block
-from panelforge.operators.group_transform import group_transform as _group_transform
+from panelforge.operators.group_transform import Streamed, group_transform as _group_transform, whole
 from panelforge.plans import audits, history, identity, layers, refresh, reports, scoring, updates
 from panelforge.plans.checks import invariant_violations
 from panelforge.plans.credit import BRONZE_DDL, clean_panel as _clean_panel, stage_columns
@@ -270,21 +268,17 @@ def score_classifier_evaluation(spark: SparkSession, data_dir: str) -> DataFrame
     return scoring.score_classifier_evaluation(raw_rows(spark, data_dir))
 
 
-def group_transform(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's balance as a z-score within the customer's own months."""
-    def zscore(values: pd.Series, group: dict, prior: dict) -> pd.Series:
-        n = group.get("count") or 0
-        if n < 2:
-            return pd.Series([None] * len(values), dtype=object)
-        mean = group["sum"] / n
-        var = max(group["sum_sq"] / n - mean * mean, 0.0)
-        sd = var ** 0.5
-        return (values - mean) / sd if sd > 0 else values * 0.0
-
-    bronze = with_block(_bronze(spark, data_dir), "line_no", DEFAULT_BLOCK_ROWS)
-    out = _group_transform(bronze, "Id_do_Cliente", "Saldo_Mensal", "balance_z", zscore,
-                           out_type=T.DoubleType())
-    return out.select("src", "line_no", "Id_do_Cliente", "Mes", "Saldo_Mensal", "balance_z")
+def group_transform(spark: SparkSession, data_dir: str, fn: Streamed | None = None) -> DataFrame:
+    """``fn`` over each customer's balances in arrival order; by default their z-scores among the customer's own months."""
+    def zscore(values: pd.Series) -> pd.Series:
+        if values.count() < 2:
+            return pd.Series([None] * len(values))
+        spread = values.std(ddof=0)
+        return (values - values.mean()) / spread if spread else values * 0.0
+
+    balances = stage_columns(raw_rows(spark, data_dir), ["plain", "balances"]).select(
+        "src", "line_no", "Id_do_Cliente", "Mes", "Saldo_Mensal")
+    return _group_transform(balances, "Id_do_Cliente", "Saldo_Mensal", "balance_z", fn or whole(zscore))
 
 
 # Corrections ----------------------------------------------------------------
