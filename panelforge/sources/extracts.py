@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelforge.functions.text import MISSING_TOKENS, null_tokens
 from panelforge.operators.model import rename_columns
+from panelforge.session import stored
 
 # The 28 raw fields of an extract, in file order.
 RAW_FIELDS = [
@@ -41,24 +42,41 @@ def extract_schema(with_label: bool = True, position: str = "line_no") -> T.Stru
     return T.StructType(fields)
 
 
+def numbered_records(files: DataFrame, fields: list[Column], name: str = "line_no") -> DataFrame:
+    """``fields`` of text files with the records numbered from 1, in the order of file names and of lines.
+
+    Each task numbers the blocks of files that it reads; the counts of the blocks
+    before add up to the first number of a block.  The rows are stored in between, so
+    that both steps see the same blocks.
+    """
+    place = [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
+             F.monotonically_increasing_id().alias("_at")]
+    read = stored(files.select(*fields, *place), "numbered-records")
+    # One row for each block of a file, so this window is small.
+    blocks = read.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_at").alias("_first"))
+    before = F.sum("_n").over(Window.orderBy("_file", "_block")) - F.col("_n")
+    starts = blocks.select("_file", "_block", (before - F.col("_first") + 1).alias("_shift"))
+    return read.join(starts, ["_file", "_block"]).withColumn(name, F.col("_at") + F.col("_shift")).drop("_file", "_block", "_at", "_shift")
+
+
 def read_extract(spark: SparkSession, path: str, with_label: bool = True,
-                 fmt: str = "parquet") -> DataFrame:
+                 fmt: str = "parquet", line_breaks: bool = True) -> DataFrame:
     """Read one extract as text, fields found by name.
 
-    A CSV extract is one file with a header in any column order and letter case;
-    ``line_no`` is then the record's position in it.  Values may hold line
-    breaks, so Spark reads such a file in one task.
+    A CSV extract is a file, or a folder of files with the same header, in any column
+    order and letter case; ``line_no`` is then the record's position in it.  Where values
+    may hold ``line_breaks``, each file is read by one task; else large files are split.
     """
     schema = extract_schema(with_label)
     if fmt != "csv":
         return spark.read.schema(schema).format(fmt).load(path)
-    rows = spark.read.csv(path, header=True, escape='"', multiLine=True,
+    rows = spark.read.csv(path, header=True, escape='"', multiLine=line_breaks,
                           ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-    rows = rows.toDF(*[c.strip().lower() for c in rows.columns])
-    missing = [f for f in schema.names[1:] if f not in rows.columns]
+    columns = {c.strip().lower(): c for c in rows.columns}
+    missing = [f for f in schema.names[1:] if f not in columns]
     if missing:
         raise ValueError(f"{path} has no column {', '.join(missing)}")
-    return rows.withColumn("line_no", F.monotonically_increasing_id() + 1).select(*schema.names)
+    return numbered_records(rows, [F.col(f"`{columns[f]}`").alias(f) for f in schema.names[1:]]).select(*schema.names)
 
 
 def null_missing_tokens(df: DataFrame, fields=RAW_FIELDS, tokens=MISSING_TOKENS) -> DataFrame:
@@ -86,15 +104,15 @@ def raw_columns(df: DataFrame, source: str = "src") -> DataFrame:
 
 
 def ingest_extracts(spark: SparkSession, test_path: str, train_path: str,
-                    fmt: str = "parquet") -> DataFrame:
+                    fmt: str = "parquet", line_breaks: bool = True) -> DataFrame:
     """Both extracts as text with tokens nulled: September-December first (src 0),
     then January-August (src 1), each in file order."""
-    test = read_extract(spark, test_path, with_label=False, fmt=fmt)
-    train = read_extract(spark, train_path, with_label=True, fmt=fmt)
+    test = read_extract(spark, test_path, with_label=False, fmt=fmt, line_breaks=line_breaks)
+    train = read_extract(spark, train_path, with_label=True, fmt=fmt, line_breaks=line_breaks)
     return raw_columns(null_missing_tokens(stack_extracts([test, train])))
 
 
-def delivered_extracts(spark: SparkSession, test_path: str, train_path: str) -> DataFrame:
+def delivered_extracts(spark: SparkSession, test_path: str, train_path: str, line_breaks: bool = True) -> DataFrame:
     """Both extracts from CSV files, stacked as text under the names of the cleaned tables."""
-    rows = ingest_extracts(spark, test_path, train_path, fmt="csv")
+    rows = ingest_extracts(spark, test_path, train_path, "csv", line_breaks)
     return rename_columns(rows, {"line_no": "row_no", **dict(zip(RAW_FIELDS, PANEL_NAMES))})
