@@ -8,6 +8,7 @@ checkpoint folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+import datetime
 import logging
 import os
 
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelforge.operators.group_transform import Streamed, group_transform as _group_transform, whole
-from panelforge.plans import audits, history, identity, layers, refresh, reports, scoring, updates
+from panelforge.plans import audits, features, history, identity, layers, refresh, reports, scoring, updates
 from panelforge.plans.checks import invariant_violations
 from panelforge.plans.credit import BRONZE_DDL, clean_panel as _clean_panel, stage_columns
 from panelforge.session import stored, work_root
@@ -199,6 +200,10 @@ def outlier_cutoff_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.outlier_cutoff_profile(raw_rows(spark, data_dir))
 
 
+def outlier_cutoff_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.outlier_cutoff_search(raw_rows(spark, data_dir))
+
+
 def inconsistent_loan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.inconsistent_loan_rows(raw_rows(spark, data_dir))
 
@@ -260,6 +265,18 @@ def shared_ssn_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.shared_ssn_groups(raw_rows(spark, data_dir))
 
 
+def relink_lost_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return identity.relink_lost_customers(raw_rows(spark, data_dir))
+
+
+def score_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.score_model_features(raw_rows(spark, data_dir))
+
+
+def extract_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.extract_drift(_bronze(spark, data_dir))
+
+
 def credit_score_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.credit_score_classifier(raw_rows(spark, data_dir))
 
@@ -294,6 +311,19 @@ def customer_month_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.customer_month_history(raw_rows(spark, data_dir), update_rows(spark, data_dir))
 
 
+def daily_refresh_changes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Refresh all tables under ``root``, once more with the corrections, and report what these changed."""
+    root = root or work_root(spark, "daily_refresh")
+    raw = raw_rows(spark, data_dir)
+    layers.full_refresh(spark, raw, root)
+    return layers.refresh_changes(spark, updates.apply_raw_updates(raw, update_rows(spark, data_dir)).drop("update_id"), root)
+
+
+def silver_as_of(spark: SparkSession, data_dir: str, day: datetime.date = datetime.date(2026, 9, 30)) -> DataFrame:
+    """Monthly facts with personal data as they were known at the end of a past day."""
+    return history.silver_as_of(raw_rows(spark, data_dir), update_rows(spark, data_dir), day)
+
+
 def out_of_order_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return updates.out_of_order_updates(update_rows(spark, data_dir))
 

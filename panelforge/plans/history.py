@@ -1,11 +1,16 @@
-"""Every version of a customer-month with the time it was in force."""
+"""Every version of a customer-month with the time it was in force, and the tables as of a past day."""
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelforge.plans.updates import UPDATE_KEY, distinct_messages
+from panelforge.plans.credit import clean_panel
+from panelforge.plans.layers import personal_banking_join
+from panelforge.plans.updates import UPDATE_KEY, apply_raw_updates, distinct_messages
+from panelforge.session import stored
 from panelforge.sources.extracts import RAW_FIELDS
 
 COLUMNS = ["src", "line_no", "version", "valid_from", "valid_to", *RAW_FIELDS]
@@ -29,3 +34,14 @@ def customer_month_history(raw: DataFrame, updates: DataFrame) -> DataFrame:
     started = F.lit(None).cast(updates.schema["sent_at"].dataType)
     originals = raw.join(first, UPDATE_KEY, "left").withColumns({"version": F.lit(0).cast("long"), "valid_from": started})
     return originals.select(*COLUMNS).unionByName(corrections)
+
+
+def silver_as_of(raw: DataFrame, updates: DataFrame, day: datetime.date) -> DataFrame:
+    """Monthly facts with their customer's personal data as they were known at the end of ``day`` (UTC).
+
+    The cleaning learns its fills, modes and medians from that day's rows alone, so later
+    corrections never change the result.
+    """
+    known = updates.where(F.col("sent_at") < F.lit(day + datetime.timedelta(days=1)).cast("timestamp_ntz"))
+    # Personal data and facts both read the cleaned rows.
+    return personal_banking_join(stored(clean_panel(apply_raw_updates(raw, known).drop("update_id")), "as-of"))

@@ -4,6 +4,7 @@ latest snapshots, and the full refresh that writes them."""
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from panelforge.operators.model import dimension_fact_join, latest_per_key
 from panelforge.operators.scan import Scan, scan_columns
 from panelforge.plans.checks import CUSTOMER, assert_no_violations, invariant_violations
 from panelforge.plans.credit import BRONZE_COLUMNS, BRONZE_DDL, KEY, clean_panel
+from panelforge.session import path_exists, stored
 from panelforge.sources.layers import read_layer, write_layer
 
 PERSONAL_COLUMNS = ["Id_do_Cliente", "Nome", "Idade", "SSN", "Profissao"]
@@ -120,11 +122,43 @@ def full_refresh(spark: SparkSession, raw: DataFrame, root: str, profile: str =
     """
     bronze_path = os.path.join(root, "bronze")
     rows = [("bronze", write_bronze(clean_panel(raw, profile, block_rows), bronze_path, fmt))]
-    stored = read_layer(spark, bronze_path, BRONZE_DDL, fmt)
-    rows += [(name, n) for name, _, n in write_silver(spark, stored, root, fmt)]
+    bronze = read_layer(spark, bronze_path, BRONZE_DDL, fmt)
+    rows += [(name, n) for name, _, n in write_silver(spark, bronze, root, fmt)]
     return spark.createDataFrame(rows, "table string, rows bigint")
 
 
+def _layer_rows(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The three tables that a full refresh keeps under ``root``; bronze without the place of its rows."""
+    layers = {"bronze": ("bronze", BRONZE_DDL), PERSONAL_TABLE: (f"silver/{PERSONAL_TABLE}", PERSONAL_DDL),
+              BANKING_TABLE: (f"silver/{BANKING_TABLE}", BANKING_DDL)}
+    return {name: read_layer(spark, os.path.join(root, path), ddl).drop("src", "line_no")
+            for name, (path, ddl) in layers.items() if path_exists(spark, os.path.join(root, path))}
+
+
+def refresh_changes(spark: SparkSession, raw: DataFrame, root: str, profile: str = "as_coded",
+                    block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Run a full refresh at ``root`` and count the rows of each table that it removed and added.
+
+    Equal rows are counted, so a row that was there three times and is there once counts as
+    two removed.  The counts of the earlier rows are stored before their tables are replaced.
+    Without earlier tables all rows are added.
+    """
+    before = {name: stored(rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_before")), "earlier-rows")
+              for name, rows in _layer_rows(spark, root).items()}
+    full_refresh(spark, raw, root, profile, block_rows=block_rows)
+    changes = []
+    for name, rows in _layer_rows(spark, root).items():
+        columns = rows.columns
+        both = rows.select(*columns, F.lit(0).cast("long").alias("_before"), F.lit(1).cast("long").alias("_after"))
+        if name in before:
+            both = both.unionByName(before[name].withColumn("_after", F.lit(0).cast("long")))
+        counts = both.groupBy(*columns).agg(F.sum("_before").alias("b"), F.sum("_after").alias("a"))
+        changes.append(counts.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(n) for n, c in {
+            "rows_before": F.col("b"), "rows_after": F.col("a"), "removed": F.greatest(F.col("b") - F.col("a"), F.lit(0)),
+            "added": F.greatest(F.col("a") - F.col("b"), F.lit(0))}.items()]).select(F.lit(name).alias("table"), "*"))
+    return stored(reduce(DataFrame.unionByName, changes), "refresh-changes")
+
+
 def publish_silver(spark: SparkSession, bronze: DataFrame, root: str, fmt: str = "parquet") -> DataFrame:
     """Publish only the two silver tables under ``root``/silver/; returns (table, path, rows)."""
     return spark.createDataFrame(write_silver(spark, bronze, root, fmt), "table string, path string, rows bigint")
@@ -132,8 +166,8 @@ def publish_silver(spark: SparkSession, bronze: DataFrame, root: str, fmt: str =
 
 def rebuild_silver_from_bronze(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
     """Restart after a stop: rebuild silver from the stored bronze, not the raw extracts."""
-    stored = read_layer(spark, os.path.join(root, "bronze"), BRONZE_DDL, fmt)
-    rows = [(name, n) for name, _, n in write_silver(spark, stored, root, fmt)]
+    bronze = read_layer(spark, os.path.join(root, "bronze"), BRONZE_DDL, fmt)
+    rows = [(name, n) for name, _, n in write_silver(spark, bronze, root, fmt)]
     return spark.createDataFrame(rows, "table string, rows bigint")
 
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from panelforge.plans.credit_sql import RAW_SQL, with_bronze
+from panelforge.plans.credit import BRONZE_COLUMNS
+from panelforge.plans.credit_sql import CLEAN_PANEL_SQL, RAW_SQL, with_bronze
 from panelforge.plans.layers import BANKING_COLUMNS, PERSONAL_COLUMNS
 
 _BANKING = ", ".join(BANKING_COLUMNS)
@@ -65,3 +66,21 @@ UNION ALL SELECT 'join_keeps_facts', CAST(0 AS BIGINT)
 UNION ALL SELECT 'score_stable', CAST(count(*) AS BIGINT) FROM (SELECT Id_do_Cliente FROM bronze
     WHERE Id_do_Cliente IS NOT NULL GROUP BY 1 HAVING count(DISTINCT Pontuacao_de_Credito) >= 2)""")
 """Publication rules over the cleaned tables; the split tables keep every row by construction."""
+
+
+def _counted(table: str, columns: str) -> str:
+    """Row counts of both versions of a table and the rows that only one of them has."""
+    def version(name: str) -> str:
+        return f"(SELECT {columns} FROM {name}_{table})"
+    return f"""SELECT '{table}' AS "table", (SELECT count(*) FROM {version('old')}) AS rows_before, (SELECT count(*) FROM {version('new')}) AS rows_after,
+  (SELECT count(*) FROM ({version('old')} EXCEPT ALL {version('new')})) AS removed,
+  (SELECT count(*) FROM ({version('new')} EXCEPT ALL {version('old')})) AS added"""
+
+
+def daily_refresh_changes_sql(applied: str) -> str:
+    """Changes of the three tables between the raw rows and the ``applied`` ones."""
+    tables = {"bronze": (CLEAN_PANEL_SQL, ", ".join(c for c, _ in BRONZE_COLUMNS if c not in ("src", "line_no"))),
+              "dados_pessoais": (PERSONAL_TABLE_SQL, _PERSONAL), "dados_bancarios": (BANKING_TABLE_SQL, _BANKING)}
+    views = [f"{version}_{name} AS ({sql.replace(RAW_SQL, rows)})" for name, (sql, _) in tables.items()
+             for version, rows in (("old", RAW_SQL), ("new", applied))]
+    return "WITH " + ",\n".join(views) + "\n" + " UNION ALL ".join(_counted(name, columns) for name, (_, columns) in tables.items())

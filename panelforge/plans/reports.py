@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelforge.functions.codes import month_number
@@ -11,6 +11,7 @@ from panelforge.functions.text import scrub_digits, strip_whitespace
 from panelforge.operators import report as R
 from panelforge.plans.credit import AGE_RANGE, CARD_RANGE, KEY, LATE_RANGE, bronze_columns
 from panelforge.plans.layers import CUSTOMER
+from panelforge.session import stored
 
 SCORE = "Pontuacao_de_Credito"
 INCOME = "Renda_Anual"
@@ -109,6 +110,38 @@ def outlier_cutoff_profile(raw: DataFrame) -> DataFrame:
                       F.coalesce(F.col("customers_out"), F.lit(0)).cast("long").alias("customers_out"))
 
 
+def outlier_cutoff_search(raw: DataFrame, common_share: int = 2000, gap: int = 5) -> DataFrame:
+    """The upper cut-off of each whole-number field that its values suggest, beside the one in use.
+
+    A number is common if at least one value in ``common_share`` equals it; the cut-off
+    is the smallest common number that is followed by ``gap`` rare ones.  A field has at
+    most ``common_share`` common numbers, so looking for gaps among them takes little memory.
+    """
+    scrubbed = {"age": AGE_RANGE, "num_of_loan": None, "num_of_delayed_payment": LATE_RANGE}
+    plain = {"num_bank_accounts": None, "num_credit_card": CARD_RANGE, "interest_rate": None, "num_credit_inquiries": None}
+    fields = [(f, coerce_numeric(scrub_digits(f)), r) for f, r in scrubbed.items()] + [(f, coerce_numeric(f), r) for f, r in plain.items()]
+    items = [F.struct(F.lit(f).alias("field"), F.lit(r[1] if r else None).cast("long").alias("coded"),
+                      F.when((x == F.rint(x)) & (F.abs(x) <= 1e15), x).cast("long").alias("x")) for f, x, r in fields]
+    values = raw.select(F.explode(F.array(*items)).alias("e")).select("e.*")
+    counts = stored(values.groupBy("field", "coded", "x").agg(F.count(F.lit(1)).alias("n")), "value-counts")
+    totals = counts.where("x is not null").groupBy("field").agg(F.sum("n").alias("valued"))
+    following = F.lead("x").over(Window.partitionBy("field").orderBy("x"))
+    common = counts.where("x is not null").join(totals, "field").where(F.col("n") * common_share >= F.col("valued")).select(
+        "field", "x", following.alias("next"))
+    cutoffs = common.where(F.col("next").isNull() | (F.col("next") - F.col("x") > gap)).groupBy("field").agg(F.min("x").alias("cutoff"))
+    x, n, cutoff, coded = F.col("x"), F.col("n"), F.col("cutoff"), F.col("coded")
+
+    def rows(where: Column) -> Column:
+        return F.sum(F.when(where, n).otherwise(0))
+    between = (x > F.least(cutoff, coded)) & (x <= F.greatest(cutoff, coded))
+    return counts.join(cutoffs, "field", "left").groupBy("field", "coded", "cutoff").agg(
+        rows(x.isNotNull()).alias("valued"), rows(x == cutoff).alias("at"), rows(x > cutoff).alias("over"),
+        F.min(F.when(x > cutoff, x)).alias("next_value"), rows(between).alias("between")).select(
+        "field", "valued", "cutoff", F.when(cutoff.isNotNull(), F.col("at")).alias("at_cutoff"),
+        F.when(cutoff.isNotNull(), F.col("over")).alias("above"), "next_value", "coded",
+        F.when(cutoff.isNotNull() & coded.isNotNull(), F.col("between")).alias("disputed"))
+
+
 def approx_distinct_customers(raw: DataFrame) -> DataFrame:
     return R.approx_distinct(raw, KEY)
 

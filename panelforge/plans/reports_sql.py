@@ -89,3 +89,25 @@ SELECT p.src, p.line_no, p.customer_id, p.month, CAST(m_loans AS BIGINT) AS loan
 FROM p LEFT JOIN m_loans USING (customer_id)
 WHERE m_loans > 0 AND (p.v_emi IS NULL OR p.v_emi = 0)""")
 """Rows with loans but a missing or zero instalment, before repair."""
+
+_WHOLE = [("age", _num(_keep("age", "0-9")), 56), ("num_of_loan", _num(_keep("num_of_loan", "0-9")), "NULL"),
+          ("num_of_delayed_payment", _LATE, 28), ("num_bank_accounts", _num("num_bank_accounts"), "NULL"),
+          ("num_credit_card", _num("num_credit_card"), 10), ("interest_rate", _num("interest_rate"), "NULL"),
+          ("num_credit_inquiries", _num("num_credit_inquiries"), "NULL")]
+
+OUTLIER_CUTOFF_SEARCH_SQL = f"""
+WITH raw AS ({RAW_SQL}),
+v0 AS ({" UNION ALL ".join(f"SELECT '{f}' AS field, CAST({coded} AS BIGINT) AS coded, {x} AS x FROM raw" for f, x, coded in _WHOLE)}),
+v AS (SELECT field, coded, CASE WHEN x = round_even(x, 0) AND abs(x) <= 1e15 THEN CAST(x AS BIGINT) END AS x FROM v0),
+common AS (SELECT field, x FROM v WHERE x IS NOT NULL GROUP BY field, x
+           HAVING count(*) * 2000 >= (SELECT count(a.x) FROM v a WHERE a.field = v.field)),
+c AS (SELECT field, min(x) AS cutoff FROM common a
+      WHERE NOT EXISTS (SELECT 1 FROM common b WHERE b.field = a.field AND b.x BETWEEN a.x + 1 AND a.x + 5) GROUP BY field)
+SELECT field, CAST(count(x) AS BIGINT) AS valued, cutoff,
+       CASE WHEN cutoff IS NOT NULL THEN count(*) FILTER (WHERE x = cutoff) END AS at_cutoff,
+       CASE WHEN cutoff IS NOT NULL THEN count(*) FILTER (WHERE x > cutoff) END AS above,
+       min(x) FILTER (WHERE x > cutoff) AS next_value, coded,
+       CASE WHEN cutoff IS NOT NULL AND coded IS NOT NULL
+            THEN count(*) FILTER (WHERE x > least(cutoff, coded) AND x <= greatest(cutoff, coded)) END AS disputed
+FROM v LEFT JOIN c USING (field) GROUP BY field, cutoff, coded"""
+"""Upper cut-offs that the values of whole-number fields suggest."""

@@ -11,6 +11,8 @@ from panelforge.plans import audits_sql as A
 from panelforge.plans import layers_sql as L
 from panelforge.plans import reports_sql as R
 from panelforge.plans import updates_sql as U
+from panelforge.plans import features_sql as M
+from panelforge.plans import identity_sql as I
 from panelforge.plans.credit_sql import CLEAN_PANEL_DOCUMENTED_SQL, CLEAN_PANEL_SQL, RAW_SQL, STAGE_SQL
 
 REFERENCE_SQL = {
@@ -65,4 +67,10 @@ REFERENCE_SQL = {
     "stream_ingest_extracts": RAW_SQL,
     "incremental_customer_refresh": U.INCREMENTAL_CUSTOMER_REFRESH_SQL,
     "personal_changes_after_updates": U.PERSONAL_CHANGES_AFTER_UPDATES_SQL,
+    "daily_refresh_changes": U.DAILY_REFRESH_CHANGES_SQL,
+    "silver_as_of": U.SILVER_AS_OF_SQL,
+    "score_model_features": M.SCORE_MODEL_FEATURES_SQL,
+    "extract_drift": M.EXTRACT_DRIFT_SQL,
+    "relink_lost_customers": I.RELINK_LOST_CUSTOMERS_SQL,
+    "outlier_cutoff_search": R.OUTLIER_CUTOFF_SEARCH_SQL,
 }

@@ -5,6 +5,7 @@ from __future__ import annotations
 from panelforge.functions.text import MISSING_TOKENS
 from panelforge.plans.credit_sql import RAW_SQL, with_bronze
 from panelforge.plans.layers import BANKING_COLUMNS, PERSONAL_COLUMNS
+from panelforge.plans.layers_sql import DIMENSION_FACT_JOIN_SQL, daily_refresh_changes_sql
 from panelforge.sources.extracts import RAW_FIELDS
 
 _TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
@@ -81,3 +82,10 @@ SELECT Id_do_Cliente,
             ELSE CAST([] AS VARCHAR[]) END AS changed_fields
 FROM j WHERE ka IS NULL OR kb IS NULL OR {" OR ".join(f"a_{c} IS DISTINCT FROM b_{c}" for c in _FIELDS)}"""
 """Personal-table rows added, removed or changed by the corrections."""
+
+DAILY_REFRESH_CHANGES_SQL = daily_refresh_changes_sql(_APPLIED)
+"""Rows that the corrections remove from and add to each table."""
+
+SILVER_AS_OF_SQL = DIMENSION_FACT_JOIN_SQL.replace(
+    RAW_SQL, _APPLIED.replace("FROM credit_updates", "FROM credit_updates WHERE sent_at < TIMESTAMP '2026-10-01'"))
+"""Monthly facts with their personal data as known at the end of September 2026."""
