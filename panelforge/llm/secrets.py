@@ -4,8 +4,10 @@ Three patterns find plain secrets: assignments to names such as ``password``,
 access key ids and long hexadecimal strings.  Then a worklist unwraps the text:
 URL and Unicode escapes are replaced, base64 runs decoded and compressed data
 inflated; every layer is scanned again and put back on the worklist until none
-yields another.  A layer equal to one that it came out of is a cycle and ends
-there.  Each find maps to the characters of the original text that encode it.
+yields another.  An escape that stands for the start of another one is followed to its
+end at once, so even thousands of nested escapes are one layer.  A layer equal to one
+that it came out of is a cycle and ends there.  Each find maps to the characters of the
+original text that encode it.
 
 Layers hold one character for each byte, whether or not the bytes are text: all
 patterns are plain ASCII, and compressed data is found wherever it starts.
@@ -13,7 +15,10 @@ patterns are plain ASCII, and compressed data is found wherever it starts.
 Spans are ``kind:start:end`` in code points, end exclusive.
 
 Defined results: a null text counts as empty and has no spans; redacting leaves
-it null.  Inflated data is scanned in overlapping pieces, so memory stays bounded.
+it null.  Inflated data is scanned in pieces that overlap by all that may be one encoded
+run, up to ``PIECE`` bytes, and each piece is searched to the end before the next one is
+inflated.  Memory thus depends on the depth of the layers, not on what they inflate to; only a
+run longer than ``PIECE`` inside compressed data is decoded in parts.
 """
 
 from __future__ import annotations
@@ -24,6 +29,7 @@ import codecs
 import hashlib
 import lzma
 import re
+import string
 import zlib
 from array import array
 from collections.abc import Callable, Iterable, Iterator
@@ -47,7 +53,10 @@ _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}")
 _NEXT_LINE = re.compile(r"""(?:\r?\n|(?:\\r)?\\n)[ \t>]*([A-Za-z0-9+/_-]{16,}|[A-Za-z0-9+/_-]+(?=[="'<)\\]|[ \t]*(?:[\r\n]|\Z)))""")
 _PACKED = re.compile(rb"\x1f\x8b\x08|x[\x01\x5e\x9c\xda]|BZh[1-9](?:1AY&SY|\x17rE8P\x90)|\xfd7zXZ\0")
 _ENGINES = {b"\x1f": lambda: zlib.decompressobj(31), b"x": zlib.decompressobj, b"B": bz2.BZ2Decompressor, b"\xfd": lzma.LZMADecompressor}
-PIECE, OVERLAP = 4 << 20, 64 << 10
+PIECE = 4 << 20
+CONTEXT = 1000
+# The bytes that an encoded run, wrapped lines included, consists of.
+_RUN = (string.ascii_letters + string.digits + "+/_=-\r\n\\").encode()
 SPANS = "n_assign long, n_access long, n_hex long, base_sha256 string, spans string"
 
 
@@ -63,13 +72,22 @@ def plain_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def _unescaped(m: re.Match) -> str:
+    return _SHORT[m[4]] if m.lastindex == 4 else chr(int(m[m.lastindex], 16))
+
+
 def _unescape(text: str, plus: str = "+") -> tuple[str, array] | None:
     """The text without escapes and where each of its characters (and its end) was."""
     parts, at, done = [], array("q"), 0
-    for m in (_LITERAL if "\\x" in text else _ESCAPED).finditer(text):
-        parts += [text[done:m.start()].replace("+", plus), _SHORT[m[4]] if m.lastindex == 4 else chr(int(m[m.lastindex], 16))]
+    escaped = _LITERAL if "\\x" in text else _ESCAPED
+    while m := escaped.search(text, done):
+        char, end = _unescaped(m), m.end()
+        # The character may open another escape with what follows.
+        while char in "%\\" and (more := escaped.match(char + text[end:end + 5])):
+            char, end = _unescaped(more), end + more.end() - 1
+        parts += [text[done:m.start()].replace("+", plus), char]
         at.extend(range(done, m.start() + 1))
-        done = m.end()
+        done = end
     if not done:
         return None
     at.extend(range(done, len(text) + 1))
@@ -121,8 +139,10 @@ def _content(raw: bytes) -> Iterator[str]:
         pieces = iter(_Inflated(pieces if second is not None else [head]))
     tail = b""
     for piece in pieces:
-        yield (tail + piece).decode("latin-1")
-        tail = piece[-OVERLAP:]
+        seen = tail + piece
+        yield seen.decode("latin-1")
+        # A run that may go on is scanned again as a whole, and so is the name before a secret.
+        tail = seen[max(0, len(seen.rstrip(_RUN)) - CONTEXT, len(seen) - PIECE):]
 
 
 def _packed_layers(layer: str) -> Iterator[tuple[int, int, str]]:
@@ -181,38 +201,63 @@ def _base64_layers(layer: str) -> Iterator[tuple[str, int, int, int, int]]:
             yield raw.decode("latin-1"), at[own[0]], (sound - own[0]) // 4 * 3, at[sound], done
 
 
-def all_spans(text: str) -> list[tuple[int, int, int]]:
-    """Plain spans and those found in decoded layers, mapped to the original text."""
-    found = set(plain_spans(text))
-    work: list[tuple[str, Callable, frozenset]] = [(text, lambda start, end: (start, end), frozenset())]
-    while work:
-        layer, where, above = work.pop()
-        below = above | {layer}
+class _Layer:
+    """A decoded text, the layer it came out of and how its positions map to that one's."""
+
+    def __init__(self, text: str, parent: _Layer | None = None, place: Callable | None = None):
+        self.text, self.parent, self.place = text, parent, place
+        self.above = parent.above | {hash(text)} if parent else frozenset([hash(text)])
 
-        def add(child: str, place: Callable, spans: list[tuple[int, int, int]]) -> None:
-            if child not in below:
-                found.update((a, kind, b) for start, kind, end in spans for a, b in [place(start, end)])
-                work.append((child, place, below))
+    def original(self, start: int, end: int) -> tuple[int, int]:
+        """The characters of the original text that encode a span."""
+        layer = self
+        while layer.parent:
+            start, end = layer.place(start, end)
+            layer = layer.parent
+        return start, end
 
-        if ("%" in layer or "\\" in layer) and (plain := _unescape(layer)):
+    def inner(self) -> Iterator[tuple[str, Callable, array | None]]:
+        """Texts encoded in this one: (text, place, positions if it differs from this one only in places)."""
+        text = self.text
+        if ("%" in text or "\\" in text) and (plain := _unescape(text)):
             variants = [plain]
-            if "%" in layer and "+" in layer and _PACKED.search(plain[0].encode("latin-1", "replace")):
-                variants.append(_unescape(layer, " "))  # forms write a space as +
+            if "%" in text and "+" in text and _PACKED.search(plain[0].encode("latin-1", "replace")):
+                variants.append(_unescape(text, " "))  # forms write a space as +
             for child, at in variants:
-                # What holds no escape was found above.
-                spans = [x for x in plain_spans(child) if at[x[2]] - at[x[0]] != x[2] - x[0]]
-                add(child, lambda start, end, at=at, where=where: where(at[start], at[end]), spans)
-        if "\0" in layer and above:  # two bytes a character
-            at = array("q", (i for i, c in enumerate(layer) if c != "\0"))
-            at.append(len(layer))
-            child = layer.replace("\0", "")
-            add(child, lambda start, end, at=at, where=where: where(at[start], at[end]), plain_spans(child))
-        if above:
-            for a, b, child in _packed_layers(layer):
-                add(child, lambda start, end, span=where(a, b): span, plain_spans(child))
-        for child, first, offset, sound, last in _base64_layers(layer):
-            spans = where(first, last), where(sound, last)
-            add(child, lambda start, end, offset=offset, spans=spans: spans[start >= offset], plain_spans(child))
+                yield child, lambda start, end, at=at: (at[start], at[end]), at
+        if "\0" in text and self.parent:  # two bytes a character
+            at = array("q", (i for i, c in enumerate(text) if c != "\0"))
+            at.append(len(text))
+            yield text.replace("\0", ""), lambda start, end, at=at: (at[start], at[end]), None
+        if self.parent:
+            last = None
+            for a, b, child in _packed_layers(text):
+                if child != last:  # long runs of one letter inflate to equal pieces
+                    yield child, lambda start, end, span=(a, b): span, None
+                last = child
+        for child, first, offset, sound, last in _base64_layers(text):
+            yield child, lambda start, end, offset=offset, spans=((first, last), (sound, last)): spans[start >= offset], None
+
+
+def all_spans(text: str) -> list[tuple[int, int, int]]:
+    """Plain spans and those found in decoded layers, mapped to the original text."""
+    found, first = set(plain_spans(text)), _Layer(text)
+    work = [(first, first.inner())]
+    while work:
+        parent, inner = work[-1]
+        if not (encoded := next(inner, None)):
+            work.pop()
+            continue
+        child, place, at = encoded
+        if hash(child) in parent.above:
+            continue
+        layer = _Layer(child, parent, place)
+        for start, kind, end in plain_spans(child):
+            # What holds no escape was found above.
+            if at is None or at[end] - at[start] != end - start:
+                a, b = layer.original(start, end)
+                found.add((a, kind, b))
+        work.append((layer, layer.inner()))
     return sorted(found)
 
 

@@ -7,6 +7,7 @@ import hashlib
 import lzma
 import os
 import random
+import string
 import zlib
 from urllib.parse import quote, quote_plus
 
@@ -171,6 +172,78 @@ def test_secrets_in_nested_compression(monkeypatch):
         assert {k for _, k, _ in spans} == {0, 2} and all(2 <= a < b <= 2 + len(text) for a, _, b in spans), text[:80]
 
 
+def test_secrets_under_very_many_escapes():
+    for escape in ("25", "5Cx25"):  # made up for the test
+        text = "token=abcdef%" + escape * 100_000 + "41"
+        assert (0, 0, len(text)) in secrets.all_spans(text)
+
+
+def test_secret_across_pieces_of_inflated_data(monkeypatch):
+    monkeypatch.setattr(secrets, "PIECE", 3000)
+    rng, plain = random.Random(4), b"password = made-up-for-the-test"
+    for before in range(0, 3000, 271):
+        words = bytes(rng.choices(b"abc ,.", k=6000 + before))
+        inner = base64.b64encode(words[:900] + plain + words[:900])
+        text = base64.b64encode(gzip.compress(words + b" " + inner + b" " + words)).decode()
+        assert (0, 0, len(text)) in secrets.all_spans(text), before
+
+
+def test_long_run_in_compressed_data():
+    text = base64.b64encode(gzip.compress(b"a" * (40 << 20) + b" token=" + b"x" * 8)).decode()  # made up for the test
+    assert (0, 0, len(text)) in secrets.all_spans(text)
+
+
+def test_base_spans_equal_a_plain_search(spark):
+    names = ("password", "Passwd", "SECRET", "token", "api_key", "apikey")
+    rng = random.Random(8)  # made-up secrets and near misses
+    parts = [*names, "=", ":", " = ", '"', "'", "AKIA", "ABCDEFGH12345678", "0123456789abcdef", "deadbeef", "xyz", " ", "\n", "é", "+/="]
+    texts = ["".join(rng.choices(parts, k=30)) for _ in range(300)] + ["", None]
+
+    def spans(text):
+        found, n = [], len(text)
+        for kind, chars, least in ((1, set(string.ascii_uppercase + string.digits), 20), (2, set("0123456789abcdef"), 24)):
+            i = 0
+            while i < n:
+                end = i + 4 if kind == 1 else i
+                if kind == 1 and not text.startswith("AKIA", i) or text[i] not in chars:
+                    i += 1
+                    continue
+                while end < n and text[end] in chars:
+                    end += 1
+                if end - i >= least:
+                    found.append((i, kind, end))
+                i = max(end, i + 1) if kind == 2 or end > i + 4 else i + 1
+        i = 0
+        while i < n:
+            name = next((x for x in ("password", "passwd", "secret", "token", "api_key", "apikey") if text[i:i + len(x)].lower() == x), None)
+            j = i + len(name or "")
+            j += text[j:j + 1] in ("'", '"') and bool(name)
+            while text[j:j + 1] == " ":
+                j += 1
+            if not name or text[j:j + 1] not in (":", "="):
+                i += 1
+                continue
+            j += 1
+            while text[j:j + 1] == " ":
+                j += 1
+            j += text[j:j + 1] in ("'", '"')
+            end = j
+            while end < n and (text[end].isascii() and text[end].isalnum() or text[end] in "+/_.=-"):
+                end += 1
+            if end - j >= 6:
+                found.append((i, 0, end))
+            i = end if end > j else i + 1
+        return sorted(found)
+    rows = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], "i long, text string, spans string")
+    got = rows.select("i", secrets.scan(F.col("text")).alias("s")).orderBy("i").collect()
+    for row, text in zip(got, texts):
+        want = spans(text or "")
+        assert [row.s.n_assign, row.s.n_access, row.s.n_hex] == [sum(k == kind for _, k, _ in want) for kind in range(3)], text
+        joined = ",".join(f"{secrets.KINDS[k]}:{a}:{b}" for a, k, b in want)
+        assert row.s.base_sha256 == hashlib.sha256(joined.encode()).hexdigest(), text
+    assert rows.limit(0).select(secrets.scan(F.col("text"))).count() == 0
+
+
 def test_secrets_in_common_base64_forms():
     plain = 'token = "0b96a8c8d79c4a5085c919698889f59b72ab7bb6"'  # made up for the test
     code = base64.b64encode(plain.encode()).decode()
