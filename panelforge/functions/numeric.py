@@ -17,7 +17,7 @@ NUMBER_CHARS = "0123456789+-.eE \t\n\x0b\x0c\r"
 
 
 def coerce_numeric(c) -> Column:
-    """Text to double; anything that is not a plain number (``NUMBER_PATTERN``) becomes null.
+    """Text to double; anything that is not a plain number (``NUMBER_PATTERN``) or too large for one becomes null.
 
     The cast enforces the number's structure; deleting the allowed characters
     with ``translate`` and requiring nothing to remain rejects what the cast
@@ -26,7 +26,8 @@ def coerce_numeric(c) -> Column:
     """
     c = _col(c)
     plain = F.translate(c, NUMBER_CHARS, "") == ""
-    return F.when(plain, c.try_cast("double"))
+    number = c.try_cast("double")
+    return F.when(plain & (F.abs(number) < F.lit(float("inf"))), number)
 
 
 def round_half_even(c, places: int = 0) -> Column:

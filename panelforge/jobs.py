@@ -2,8 +2,10 @@
 
 ``data_dir`` holds ``credit_train.parquet``, ``credit_test.parquet`` and
 ``credit_updates.parquet``.  Jobs that write (bronze, silver, quarantine,
-stream sinks) write under a fresh folder inside the session's shared
-checkpoint folder and return what they wrote, read back.
+stream sinks) write under ``root`` and return what they wrote, read back.  A
+second run at the same root replaces the tables there or goes on from where the
+first one stopped; without a root, a fresh folder inside the session's shared
+checkpoint folder is used.
 """
 
 from __future__ import annotations
@@ -74,9 +76,9 @@ behaviour_mode_fill = _stage("behaviour")
 loan_consistency_rules = _stage("loans")
 
 
-def clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_panel(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Bronze as coded, written (replacing) to a bronze folder and read back."""
-    root = work_root(spark, "clean_panel")
+    root = root or work_root(spark, "clean_panel")
     path = os.path.join(root, "bronze")
     rows = layers.write_bronze(_bronze(spark, data_dir), path)
     LOG.info("bronze written to %s: %d rows", path, rows)
@@ -93,30 +95,30 @@ def chronological_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Layers ---------------------------------------------------------------------
 
-def _refreshed(spark, data_dir, name) -> str:
-    root = work_root(spark, name)
+def _refreshed(spark, data_dir, name, root=None) -> str:
+    root = root or work_root(spark, name)
     raw = raw_rows(spark, data_dir)
     layers.full_refresh(spark, raw, root).collect()
     return root
 
 
-def personal_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = _refreshed(spark, data_dir, "personal_table")
+def personal_table(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    root = _refreshed(spark, data_dir, "personal_table", root)
     return read_layer(spark, os.path.join(root, "silver", layers.PERSONAL_TABLE), layers.PERSONAL_DDL)
 
 
-def banking_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = _refreshed(spark, data_dir, "banking_table")
+def banking_table(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    root = _refreshed(spark, data_dir, "banking_table", root)
     return read_layer(spark, os.path.join(root, "silver", layers.BANKING_TABLE), layers.BANKING_DDL)
 
 
-def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = work_root(spark, "full_refresh")
+def full_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    root = root or work_root(spark, "full_refresh")
     return layers.full_refresh(spark, raw_rows(spark, data_dir), root)
 
 
-def publish_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = work_root(spark, "publish_silver")
+def publish_silver(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    root = root or work_root(spark, "publish_silver")
     return layers.publish_silver(spark, stored(_bronze(spark, data_dir), "bronze"), root)
 
 
@@ -300,9 +302,9 @@ def group_transform(spark: SparkSession, data_dir: str, fn: Streamed | None = No
 
 # Corrections ----------------------------------------------------------------
 
-def apply_raw_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_raw_updates(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Upsert the corrections; the result and the last applied update_id are stored."""
-    root = work_root(spark, "applied_updates")
+    root = root or work_root(spark, "applied_updates")
     return updates.apply_raw_updates_stored(raw_rows(spark, data_dir), update_rows(spark, data_dir), root)
 
 
@@ -328,9 +330,9 @@ def out_of_order_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return updates.out_of_order_updates(update_rows(spark, data_dir))
 
 
-def personal_changes_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+def personal_changes_after_updates(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     changes = refresh.personal_changes_after_updates(raw_rows(spark, data_dir), update_rows(spark, data_dir))
-    path = os.path.join(work_root(spark, "personal_changes"), "silver", "dados_pessoais_changes")
+    path = os.path.join(root or work_root(spark, "personal_changes"), "silver", "dados_pessoais_changes")
     write_layer(changes, path)
     return read_layer(spark, path)
 
@@ -346,16 +348,16 @@ def incremental_customer_refresh(spark: SparkSession, data_dir: str, root: str |
     return silver_bucketed_refresh(spark, data_dir, root).drop("bucket", "rewritten")
 
 
-def stream_latest_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = work_root(spark, "stream_latest_updates")
+def stream_latest_updates(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    root = root or work_root(spark, "stream_latest_updates")
     stream = stream_updates.read_update_stream(spark, os.path.join(data_dir, "credit_updates*.parquet"))
     out = os.path.join(root, "latest_updates")
     stream_updates.run_complete(stream_updates.latest_updates(stream), out, os.path.join(root, "_checkpoint"))
     return spark.read.parquet(out)
 
 
-def stream_update_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = work_root(spark, "stream_update_volume")
+def stream_update_volume(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    root = root or work_root(spark, "stream_update_volume")
     stream = stream_updates.read_update_stream(spark, os.path.join(data_dir, "credit_updates*.parquet"))
     out = os.path.join(root, "daily_keys")
     stream_updates.run_complete(stream_updates.daily_keys(stream), out, os.path.join(root, "_checkpoint"))
