@@ -25,6 +25,7 @@ from __future__ import annotations
 import html
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -32,7 +33,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FIT_PAGES, LAYOUTS, TREES, DEPTH, BINS, RATE = 200, 4, 60, 4, 16, 0.3
-CUT = 1.8  # how much evidence (in log odds) it takes to cut an element out of the article
+# How much evidence (in log odds) it takes to cut an element out of the article, and to part a plain text element from its surroundings.
+CUT, PART = 1.8, 6.0
 
 # A self-closed svg is empty; names that only begin like a skipped element, such as svg-icon, are elements of their own.
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<svg(?=[\s/])(?:"[^"]*"|'[^']*'|[^'">])*+(?<=/)>"""
@@ -46,6 +48,8 @@ _INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "dfn", "em",
 # Opening the first closes an open one of the others.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 TAGS = ("p", "li", "a", "div", "section", "article", "main", "nav", "header", "footer", "aside", "form", "ul", "table", "body", "head", "title", "button", "blockquote", "pre")
+# Elements that hold text and, without telling names, belong where the elements around them do.
+_PLAIN = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "ul", "ol", "li", "dl", "dt", "dd", "table", "tr", "td", "th"} | _INLINE
 # Words that page authors put in class, id and role, for the article and for what surrounds it.
 WORDS = ("article", "content", "post", "entry", "story", "main", "body", "text", "nav", "menu", "header", "footer", "side", "comment",
          "ad", "advert", "banner", "promo", "sponsor", "cookie", "notice", "consent", "share", "social", "related", "form", "login", "newsletter",
@@ -58,6 +62,13 @@ class Page:
     def __init__(self, source: str | None):
         self.tags, self.attributes, self.parents, self.pieces = ["root"], [""], [-1], []
         stack, done, block, source = [0], 0, 0, source or ""
+        blocks, still_open = [0], Counter()  # places of block elements in the stack, and how often each tag is open
+
+        def close(at: int) -> None:
+            still_open.subtract(self.tags[i] for i in stack[at:])
+            del stack[at:]
+            while blocks[-1] >= at:
+                blocks.pop()
         for m in _TOKEN.finditer(source):
             if m.start() > done:
                 self.pieces.append((block, stack[-1], source[done:m.start()]))
@@ -67,25 +78,23 @@ class Page:
             tag = tag.lower()
             block += tag not in _INLINE
             if m[2]:
-                for i in range(len(stack) - 1, 0, -1):
-                    if self.tags[stack[i]] == tag:
-                        del stack[i:]
-                        break
+                if still_open[tag] > 0:
+                    close(next(i for i in range(len(stack) - 1, 0, -1) if self.tags[stack[i]] == tag))
                 continue
             if tag == "br":
                 self.pieces.append((block, stack[-1], " "))
             if tag in _VOID:
                 continue
             ends = _CLOSES.get(tag) or (() if tag in _INLINE else {"p"})
-            for i in range(len(stack) - 1, 0, -1):
-                if self.tags[stack[i]] in ends:
-                    del stack[i:]
-                elif self.tags[stack[i]] not in _INLINE and self.tags[stack[i]] not in ends:
-                    break
+            while self.tags[stack[blocks[-1]]] in ends:
+                close(blocks[-1])
             self.parents.append(stack[-1])
             self.tags.append(tag)
             self.attributes.append(m[4])
             if not m[4].endswith("/"):
+                still_open[tag] += 1
+                if tag not in _INLINE:
+                    blocks.append(len(stack))
                 stack.append(len(self.tags) - 1)
         if done < len(source):
             self.pieces.append((block, stack[-1], source[done:]))
@@ -127,6 +136,7 @@ class Page:
                     for k, word in enumerate(WORDS):
                         if token == word or len(word) > 3 and word in token or token == word + "s":
                             out[i, len(TAGS) + k] = 1
+        self.named = out[:, len(TAGS):len(TAGS) + len(WORDS)].any(axis=1)
         siblings = np.array([children[p] if p >= 0 else 1 for p in self.parents])
         out[:, -11:] = np.column_stack([
             depth, np.log1p(chars), links / (chars + 1), chars / (elements + 1), children, order, siblings, stops / (chars + 1),
@@ -137,16 +147,20 @@ class Page:
         """The elements of the best consistent labelling that belong to the article."""
         yes, no = np.log(p).tolist(), np.log1p(-p).tolist()
         n = len(yes)
-        outside, inside, cut = no[:], yes[:], [x - CUT for x in no]
+        plain = [t in _PLAIN and not named for t, named in zip(self.tags, self.named)]
+        leave = [PART if x else CUT for x in plain]
+        # Text may start an article by itself only where its surroundings are none.
+        enter = [PART if x and p[up] > 0.5 else 0.0 for x, up in zip(plain, self.parents)]
+        outside, inside, cut = no[:], yes[:], no[:]
         for i in range(n - 1, 0, -1):
             up = self.parents[i]
-            outside[up] += max(outside[i], inside[i])
-            inside[up] += max(inside[i], cut[i])
+            outside[up] += max(outside[i], inside[i] - enter[i])
+            inside[up] += max(inside[i], cut[i] - leave[i])
             cut[up] += cut[i]
         state = [0] * n  # 0 outside, 1 in the article, 2 cut out of it
         for i in range(1, n):
             above = state[self.parents[i]]
-            state[i] = 2 if above == 2 else (1 if inside[i] >= cut[i] else 2) if above else int(inside[i] > outside[i])
+            state[i] = 2 if above == 2 else (1 if inside[i] >= cut[i] - leave[i] else 2) if above else int(inside[i] - enter[i] > outside[i])
         return [s == 1 for s in state]
 
     def text(self, kept: list[bool]) -> str:
@@ -263,6 +277,9 @@ def main_text(source: Column, model: Boosted) -> Column:
 
 def extract(pages: DataFrame) -> DataFrame:
     """(page_id, url, text, n_chars) of every row of ``pages`` (page_id, url, html)."""
-    sample = pages.select("html").where(F.col("html").isNotNull()).orderBy(F.xxhash64("html"), "html").limit(FIT_PAGES)
-    model = train([r[0] for r in sample.collect()])
+    # Only hashes are put in order; the driver gets the pages of the smallest ones, copies once.
+    hashed = pages.where(F.col("html").isNotNull()).select("html", F.xxhash64("html").alias("h"))
+    chosen = [r[0] for r in hashed.select("h").distinct().orderBy("h").limit(FIT_PAGES).collect()]
+    sample = hashed.where(F.col("h") <= max(chosen, default=0)).groupBy("h").agg(F.min("html").alias("html")).orderBy("h")
+    model = train([r["html"] for r in sample.collect()])
     return pages.select("page_id", "url", main_text(pages["html"], model).alias("text")).withColumn("n_chars", F.char_length("text").cast("long"))

@@ -7,7 +7,9 @@ import hashlib
 import lzma
 import os
 import random
+import re
 import string
+import time
 import zlib
 from urllib.parse import quote, quote_plus
 
@@ -16,6 +18,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 from panelforge.llm import decontaminate, main_text, preferences, quality, secrets, sentencepieces, toxicity
+from panelforge.llm.common import read_table
 
 
 def test_toxicity_on_held_out_rows(spark):
@@ -144,6 +147,29 @@ def test_only_whole_names_of_skipped_elements_are_skipped():
         assert page.text([True] * len(page.tags)) == "Some text.\n\nMore.", icon
 
 
+def test_every_paragraph_of_marked_articles_is_kept(spark, data_root):
+    pages = read_table(spark, os.path.join(data_root, "sf0.1"), "pages").where("html is not null")
+    rows = main_text.extract(pages).join(pages.select("page_id", "html"), "page_id").collect()
+    assert len(rows) == pages.count()
+    for row in rows:
+        article = main_text.Page(re.search(r"(?is)<article\b[^>]*>(.*)</article", row.html)[1])
+        assert row.text == article.text([True] * len(article.tags)), row.page_id
+
+
+def test_unclosed_tags_take_linear_time():
+    started = time.process_time()
+    for source in ("<b>" * 60_000 + "<p>x", "<b>" * 30_000 + "<p>x" * 30_000, "<b>" * 30_000 + "</i>" * 30_000, "<div>" * 60_000 + "x"):
+        page = main_text.Page(source)
+        assert "x" in page.text([True] * len(page.tags)) or "</i>" in source
+    assert time.process_time() - started < 20
+
+
+def test_pages_without_text(spark):
+    pages = spark.createDataFrame([(1, "a", None, "clash"), (2, "b", "", "clash")], "page_id long, url string, html string, text string")
+    assert [tuple(r) for r in main_text.extract(pages).orderBy("page_id").collect()] == [(1, "a", "", 0), (2, "b", "", 0)]
+    assert main_text.extract(pages.limit(0)).count() == 0
+
+
 def test_secrets_in_layers(spark):
     plain = 'token = "0b96a8c8d79c4a5085c919698889f59b72ab7bb6"'  # made up for the test
     wrapped = [quote(plain), base64.b64encode(plain.encode()).decode(), base64.b64encode(gzip.compress(plain.encode() * 3)).decode(),
