@@ -50,6 +50,11 @@ def _bronze(spark, data_dir, profile="as_coded") -> DataFrame:
     return _clean_panel(raw_rows(spark, data_dir), profile)
 
 
+def _cleaned(spark: SparkSession, data_dir: str, *stages: str) -> DataFrame:
+    """The cleaned columns of some stages only; the others are neither parsed into tables nor filled."""
+    return stage_columns(raw_rows(spark, data_dir), ["plain", *stages])
+
+
 # Ingest and cleaning stages -------------------------------------------------
 
 def ingest_raw_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,31 +160,31 @@ def distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.score_class_distribution(layers.banking_table(_bronze(spark, data_dir)))
+    return reports.score_class_distribution(_cleaned(spark, data_dir, "text"))
 
 
 def mean_income_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.mean_income_by_score(layers.banking_table(_bronze(spark, data_dir)))
+    return reports.mean_income_by_score(_cleaned(spark, data_dir, "text", "numbers"))
 
 
 def grain_safe_income_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.grain_safe_income_rollup(layers.banking_table(_bronze(spark, data_dir)))
+    return reports.grain_safe_income_rollup(_cleaned(spark, data_dir, "text", "numbers"))
 
 
 def score_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.score_dashboard(layers.personal_banking_join(_bronze(spark, data_dir)))
+    return reports.score_dashboard(_cleaned(spark, data_dir, "text", "numbers").where("Id_do_Cliente is not null"))
 
 
 def loan_kind_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.loan_kind_portfolio(layers.banking_table(_bronze(spark, data_dir)))
+    return reports.loan_kind_portfolio(_cleaned(spark, data_dir, "text", "loans"))
 
 
 def score_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.score_by_month(_bronze(spark, data_dir))
+    return reports.score_by_month(_cleaned(spark, data_dir, "text"))
 
 
 def approx_income_quantiles_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.approx_income_quantiles_by_score(layers.banking_table(_bronze(spark, data_dir)))
+    return reports.approx_income_quantiles_by_score(_cleaned(spark, data_dir, "text", "numbers"))
 
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,6 +90,14 @@ STAGES = {
     "loans": ["Tipo_de_Emprestimo", "Valor_Total_em_Parcelas_Mensais"],
 }
 
+# Parsed values that each stage works on.
+STAGE_VALUES = {
+    "plain": [], "text": ["_v_name", "_v_ssn", "_v_occupation", "_v_mix"],
+    "numbers": ["_v_accounts", "_v_rate", "_v_loans", "_v_income"], "varying": ["_v_salary", "_v_limit", "_v_inquiries"],
+    "credit": ["_v_credit"], "late": ["_v_late"], "cards": ["_v_cards"], "ages": ["_v_age"],
+    "balances": ["_v_invest", "_v_balance"], "behaviour": ["_v_behaviour"], "loans": ["_v_loans", "_v_emi"],
+}
+
 TEXT_MODES = {"Nome": "_v_name", "_m_ssn": "_v_ssn", "Profissao": "_v_occupation",
               "_m_mix": "_v_mix", "Pontuacao_de_Credito": "credit_score"}
 NUMBER_MODES = {"_m_accounts": "_v_accounts", "_m_rate": "_v_rate", "_m_loans": "_v_loans",
@@ -114,8 +122,8 @@ def prepare(raw: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     return partition_by_block(df, BLOCK)
 
 
-def parsed_blocks(raw: DataFrame, profile: str, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """Parsed rows, exchanged once by block and checkpointed for the many branches.
+def parsed_blocks(raw: DataFrame, profile: str, parts: set[str], block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Rows parsed for some stages, exchanged once by block and checkpointed for the many branches.
 
     Every context table and the row chain read this one materialised copy,
     which keeps its (source, block) partitioning, so no branch parses or
@@ -124,7 +132,8 @@ def parsed_blocks(raw: DataFrame, profile: str, block_rows: int = DEFAULT_BLOCK_
     """
     ensure_checkpoint_dir(raw.sparkSession)
     p = parse_fields(prepare(raw, block_rows), profile)
-    keep = [c for c in p.columns if c in KEEP_RAW or c.startswith("_") or c in STAGES["plain"]]
+    values = {v for part in parts for v in STAGE_VALUES[part]}
+    keep = [c for c in p.columns if c in KEEP_RAW or c in ("_blk", "_mo") or c in values or c in STAGES["plain"]]
     # Persist first so the checkpoint writes what the count computed, instead
     # of computing the rows a second time.
     p = p.select(*keep).persist(StorageLevel.MEMORY_AND_DISK)
@@ -185,7 +194,7 @@ def bronze_columns(raw: DataFrame, profile: str = "as_coded", parts=None,
     documented = profile == "as_documented"
     parts = set(STAGES) if parts is None else set(parts)
     block_rows = block_rows or auto_block_rows(raw, "line_no")
-    p = parsed_blocks(raw, profile, block_rows)
+    p = parsed_blocks(raw, profile, parts, block_rows)
     key_ok = F.col(KEY).isNotNull()
 
     # Per-customer modes and medians of the parsed values.
