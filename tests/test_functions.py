@@ -47,9 +47,9 @@ def test_numeric_scrubs(spark, text, digits, decimal):
 
 
 def test_coerce_numeric_rejects_what_a_plain_cast_accepts(spark):
-    got = one_column(spark, ["1d", "0x1p3", "NaN", "1_000", " 12 ", "-4.5", ".5", "1e3", "", "5."],
+    got = one_column(spark, ["1d", "0x1p3", "NaN", "1_000", " 12 ", "-4.5", ".5", "1e3", "", "5.", "1e999"],
                      PF.coerce_numeric)
-    assert got == [None, None, None, None, 12.0, -4.5, 0.5, 1000.0, None, 5.0]
+    assert got == [None, None, None, None, 12.0, -4.5, 0.5, 1000.0, None, 5.0, None]
 
 
 def test_round_half_even_scales_like_numpy(spark):
