@@ -1,11 +1,12 @@
 """Compare a Spark result with a reference result as multisets of rows.
 
-Doubles compare with a relative tolerance; lists compare element-wise;
-row order never matters.
+Doubles compare with a relative tolerance; lists compare element-wise; a date
+equals its midnight; row order never matters.
 """
 
 from __future__ import annotations
 
+import datetime
 import math
 
 import numpy as np
@@ -27,6 +28,8 @@ def _norm(v, digits: int):
         return _norm(v.item(), digits)
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
+    if type(v) is datetime.date:
+        return datetime.datetime.combine(v, datetime.time())
     return v
 
 

@@ -19,13 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelforge.operators.group_transform import Streamed, group_transform as _group_transform, whole
-from panelforge.plans import audits, features, history, identity, layers, refresh, reports, scoring, updates
+from panelforge.plans import audits, features, gapless, history, identity, layers, refresh, reports, scoring, updates
 from panelforge.plans.checks import invariant_violations
 from panelforge.plans.credit import BRONZE_DDL, clean_panel as _clean_panel, stage_columns
 from panelforge.session import stored, work_root
 from panelforge.sources.extracts import ingest_extracts
 from panelforge.sources.layers import read_layer, write_layer
-from panelforge.streaming import updates as stream_updates
+from panelforge.streaming import silver as stream_silver, updates as stream_updates
 from panelforge.streaming.updates import update_schema
 
 LOG = logging.getLogger("panelforge")
@@ -276,6 +276,11 @@ def relink_lost_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.relink_lost_customers(raw_rows(spark, data_dir))
 
 
+def gapless_customer_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One cleaned row for every customer and calendar month, for monthly series and models."""
+    return gapless.gapless_customer_panel(raw_rows(spark, data_dir))
+
+
 def score_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.score_model_features(raw_rows(spark, data_dir))
 
@@ -331,6 +336,11 @@ def silver_as_of(spark: SparkSession, data_dir: str, day: datetime.date = dateti
     return history.silver_as_of(raw_rows(spark, data_dir), update_rows(spark, data_dir), day)
 
 
+def dashboard_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard as it stood at the end of each month in which corrections were sent."""
+    return history.dashboard_history(raw_rows(spark, data_dir), update_rows(spark, data_dir))
+
+
 def out_of_order_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return updates.out_of_order_updates(update_rows(spark, data_dir))
 
@@ -367,3 +377,11 @@ def stream_update_volume(spark: SparkSession, data_dir: str, root: str | None =
     out = os.path.join(root, "daily_keys")
     stream_updates.run_complete(stream_updates.daily_keys(stream), out, os.path.join(root, "_checkpoint"))
     return stream_updates.volume_by_day(spark.read.parquet(out))
+
+
+def stream_silver_refresh(spark: SparkSession, data_dir: str, root: str | None = None, feed: str | None = None) -> DataFrame:
+    """Keep both silver tables under ``root`` current with the files of ``feed``, one file a batch, and join them."""
+    root = root or work_root(spark, "stream_silver_refresh")
+    stream = stream_updates.read_update_stream(spark, feed or os.path.join(data_dir, "credit_updates*.parquet"), 1)
+    stream_silver.refresh_from_stream(raw_rows(spark, data_dir), stream, root)
+    return refresh.joined_silver(spark, root)

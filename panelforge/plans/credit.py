@@ -37,8 +37,8 @@ from panelforge.operators.stats import group_medians, group_modes
 from panelforge.session import ensure_checkpoint_dir
 
 KEY = "customer_id"
-# Raw fields still needed after parsing.
-KEEP_RAW = ("src", "line_no", "id", KEY, "month", "type_of_loan", "credit_score")
+# Raw fields still needed after parsing; ``delivered`` is false for rows added for months that no extract holds.
+KEEP_RAW = ("src", "line_no", "id", KEY, "month", "type_of_loan", "credit_score", "delivered")
 PROFILES = ("as_coded", "as_documented")
 BLOCK = ("src", "_blk")
 ARRIVAL = Scan(KEY)
@@ -148,6 +148,8 @@ def parse_fields(df: DataFrame, profile: str = "as_coded") -> DataFrame:
     documented = profile == "as_documented"
     signed = scrub_signed_digits if documented else scrub_digits
     num = coerce_numeric
+    # A delivered row without a loan count has no loans; an added row says nothing about them.
+    no_loans = F.when(F.col("delivered"), F.lit(0.0)) if "delivered" in df.columns else F.lit(0.0)
     return df.withColumns({
         "Id_do_Cliente": F.col(KEY),
         "Mes": month_label("month"),
@@ -162,7 +164,7 @@ def parse_fields(df: DataFrame, profile: str = "as_coded") -> DataFrame:
         "_v_mix": strip_whitespace(keep_chars("credit_mix", MIX_CHARS)),
         "_v_accounts": whole(num("num_bank_accounts")),
         "_v_rate": whole(num("interest_rate")),
-        "_v_loans": F.coalesce(num(scrub_digits("num_of_loan")), F.lit(0.0)),
+        "_v_loans": F.coalesce(num(scrub_digits("num_of_loan")), no_loans),
         "_v_income": round_half_even(num(scrub_decimal("annual_income")), 2),
         "_v_salary": round_half_even(num("monthly_inhand_salary"), 2),
         "_v_limit": F.rint(num(scrub_decimal("changed_credit_limit"))),

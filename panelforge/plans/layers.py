@@ -112,7 +112,7 @@ def write_bronze(bronze: DataFrame, path: str, fmt: str = "parquet") -> int:
 
 
 def full_refresh(spark: SparkSession, raw: DataFrame, root: str, profile: str = "as_coded",
-                 fmt: str = "parquet", block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                 fmt: str = "parquet", block_rows: int | None = None) -> DataFrame:
     """Rebuild bronze and both silver tables under ``root``, replacing them.
 
     Bronze is written first and read back with its declared schema, and the
@@ -136,7 +136,7 @@ def _layer_rows(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def refresh_changes(spark: SparkSession, raw: DataFrame, root: str, profile: str = "as_coded",
-                    block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                    block_rows: int | None = None) -> DataFrame:
     """Run a full refresh at ``root`` and count the rows of each table that it removed and added.
 
     Equal rows are counted, so a row that was there three times and is there once counts as

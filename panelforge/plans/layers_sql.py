@@ -28,12 +28,17 @@ BANKING_TABLE_SQL = with_bronze(f"SELECT {_BANKING} FROM bronze")
 LATEST_BANKING_SNAPSHOT_SQL = with_bronze(f"SELECT {_BANKING} FROM (SELECT *, {_LATEST} AS rn FROM bronze) WHERE rn = 1")
 """Each customer's banking row of the latest calendar month."""
 
-DIMENSION_FACT_JOIN_SQL = with_bronze(f"""
+_JOINED = f"""
 SELECT b.{', b.'.join(BANKING_COLUMNS)}, p.Nome, p.Idade, p.SSN, p.Profissao
 FROM bronze b JOIN (SELECT * FROM (SELECT *, {_LATEST} AS rn FROM bronze) WHERE rn = 1) p
-  ON b.Id_do_Cliente = p.Id_do_Cliente""")
+  ON b.Id_do_Cliente = p.Id_do_Cliente"""
+
+DIMENSION_FACT_JOIN_SQL = with_bronze(_JOINED)
 """Banking rows with a customer id, with that customer's personal fields."""
 
+DIMENSION_FACT_JOIN_DOCUMENTED_SQL = with_bronze(_JOINED, "as_documented")
+"""The same under the documented cleaning."""
+
 FULL_REFRESH_SQL = with_bronze("""
 SELECT 'bronze' AS "table", CAST(count(*) AS BIGINT) AS rows FROM bronze
 UNION ALL SELECT 'dados_pessoais', CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT Id_do_Cliente FROM bronze)

@@ -9,10 +9,11 @@ again (see ``sources.buckets``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from panelforge.operators.blocks import DEFAULT_BLOCK_ROWS, attach_per_key, partition_by_block, with_block
+from panelforge.operators.model import dimension_fact_join
 from panelforge.plans.credit import KEY, clean_panel
 from panelforge.plans.layers import (
     BANKING_COLUMNS, BANKING_DDL, BANKING_TABLE, CUSTOMER, PERSONAL_COLUMNS, PERSONAL_DDL, PERSONAL_TABLE,
@@ -21,6 +22,7 @@ from panelforge.plans.layers import (
 from panelforge.plans.updates import apply_raw_updates, distinct_messages
 from panelforge.session import stored
 from panelforge.sources.buckets import bucket_of, current_version, read_buckets, replace_buckets
+from panelforge.sources.extracts import null_missing_tokens
 
 PROFILE = "as_documented"
 BUCKETS = 32
@@ -39,12 +41,18 @@ def rows_of(df: DataFrame, customers: DataFrame, block_rows: int = DEFAULT_BLOCK
     return hit.where(F.col("_hit") | (F.col(KEY).isNull() & F.lit(nameless))).drop("_hit", "_blk")
 
 
+def corrected_rows(raw: DataFrame, updates: DataFrame, customers: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Raw rows of the given customers with their corrections applied; other customers' rows take no part."""
+    messages = null_missing_tokens(updates)
+    named = messages.join(customers, messages[KEY].eqNullSafe(customers[KEY]), "left_semi")
+    return apply_raw_updates(rows_of(raw, customers, block_rows), named, block_rows).drop("update_id")
+
+
 def recompute_touched(raw: DataFrame, updates: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS):
     """(touched ids, bronze before the corrections, bronze after) for touched customers only."""
     touched = touched_customers(updates)
-    applied = apply_raw_updates(raw, updates, block_rows).drop("update_id")
     before = clean_panel(rows_of(raw, touched, block_rows), PROFILE, block_rows)
-    after = clean_panel(rows_of(applied, touched, block_rows), PROFILE, block_rows)
+    after = clean_panel(corrected_rows(raw, updates, touched, block_rows), PROFILE, block_rows)
     return touched, before, after
 
 
@@ -78,6 +86,35 @@ def _silver(bronze: DataFrame) -> dict[str, DataFrame]:
     return {BANKING_TABLE: banking_table(bronze), PERSONAL_TABLE: personal_table(bronze)}
 
 
+def start_silver(raw: DataFrame, root: str, buckets: int = BUCKETS, block_rows: int = DEFAULT_BLOCK_ROWS) -> list[Row]:
+    """The current version of the bucketed silver tables under ``root``, which the first call fills from the raw rows."""
+    spark = raw.sparkSession
+    version = current_version(spark, root)
+    if not version:
+        bronze = stored(clean_panel(raw, PROFILE, block_rows), "bronze")
+        version = replace_buckets(spark, root, _silver(bronze), CUSTOMER, set(range(buckets)), [], buckets, None)
+    return version
+
+
+def recompute_customers(raw: DataFrame, updates: DataFrame, touched: DataFrame, root: str, version: list[Row], mark: int,
+                        block_rows: int = DEFAULT_BLOCK_ROWS) -> tuple[list[Row], set[int]]:
+    """Clean the touched customers again, with all their corrections, and replace their buckets.
+
+    ``mark`` is kept with the new version: it says how far the feed has been applied.
+    Returns that version and the buckets that were written again.
+    """
+    spark, buckets = raw.sparkSession, len(version)
+    changed = {r[0] for r in touched.select(bucket_of(KEY, buckets)).distinct().collect()}
+    after = _silver(stored(clean_panel(corrected_rows(raw, updates, touched, block_rows), PROFILE, block_rows), "recomputed"))
+    old = [v for v in version if v["bucket"] in changed]
+    tables = {}
+    for name, ddl in ((BANKING_TABLE, BANKING_DDL), (PERSONAL_TABLE, PERSONAL_DDL)):
+        kept = read_buckets(spark, root, name, ddl, old).drop("run", "bucket")
+        kept = kept.join(touched, kept[CUSTOMER].eqNullSafe(touched[KEY]), "left_anti")
+        tables[name] = kept.unionByName(after[name])
+    return replace_buckets(spark, root, tables, CUSTOMER, changed, version, buckets, mark), changed
+
+
 def refresh_silver(raw: DataFrame, updates: DataFrame, root: str, buckets: int = BUCKETS,
                    block_rows: int = DEFAULT_BLOCK_ROWS) -> tuple[list[Row], set[int]]:
     """Bring the bucketed silver tables under ``root`` up to date with the corrections.
@@ -88,27 +125,22 @@ def refresh_silver(raw: DataFrame, updates: DataFrame, root: str, buckets: int =
     the next one does its work again.  Returns the current version and the buckets
     that were written again.
     """
-    spark = raw.sparkSession
-    version = current_version(spark, root)
-    if not version:
-        bronze = stored(clean_panel(raw, PROFILE, block_rows), "bronze")
-        version = replace_buckets(spark, root, _silver(bronze), CUSTOMER, set(range(buckets)), [], buckets, None)
-    buckets, applied = len(version), version[0]["applied_upto"]
+    version = start_silver(raw, root, buckets, block_rows)
+    applied = version[0]["applied_upto"]
     fresh = updates if applied is None else updates.where(F.col("update_id") > applied)
     newest = fresh.agg(F.max("update_id")).first()[0]
     if newest is None:
         return version, set()
     touched = stored(touched_customers(fresh), "touched")
-    changed = {r[0] for r in touched.select(bucket_of(KEY, buckets)).distinct().collect()}
-    applied_rows = apply_raw_updates(raw, updates, block_rows).drop("update_id")
-    after = _silver(stored(clean_panel(rows_of(applied_rows, touched, block_rows), PROFILE, block_rows), "recomputed"))
-    old = [v for v in version if v["bucket"] in changed]
-    tables = {}
-    for name, ddl in ((BANKING_TABLE, BANKING_DDL), (PERSONAL_TABLE, PERSONAL_DDL)):
-        kept = read_buckets(spark, root, name, ddl, old).drop("run", "bucket")
-        kept = kept.join(touched, kept[CUSTOMER].eqNullSafe(touched[KEY]), "left_anti")
-        tables[name] = kept.unionByName(after[name])
-    return replace_buckets(spark, root, tables, CUSTOMER, changed, version, buckets, newest), changed
+    return recompute_customers(raw, updates, touched, root, version, newest, block_rows)
+
+
+def joined_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored banking row of a known customer with the customer's personal data."""
+    version = current_version(spark, root)
+    facts, people = (read_buckets(spark, root, name, ddl, version).drop("run", "bucket")
+                     for name, ddl in ((BANKING_TABLE, BANKING_DDL), (PERSONAL_TABLE, PERSONAL_DDL)))
+    return dimension_fact_join(facts, people, CUSTOMER).select(*BANKING_COLUMNS, *[c for c in PERSONAL_COLUMNS if c != CUSTOMER])
 
 
 def bucketed_banking(raw: DataFrame, updates: DataFrame, root: str, buckets: int = BUCKETS) -> DataFrame:

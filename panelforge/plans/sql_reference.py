@@ -14,6 +14,7 @@ from panelforge.plans import updates_sql as U
 from panelforge.plans import features_sql as M
 from panelforge.plans import identity_sql as I
 from panelforge.plans.credit_sql import CLEAN_PANEL_DOCUMENTED_SQL, CLEAN_PANEL_SQL, RAW_SQL, STAGE_SQL
+from panelforge.plans.gapless_sql import GAPLESS_CUSTOMER_PANEL_SQL
 
 REFERENCE_SQL = {
     "ingest_raw_extracts": RAW_SQL,
@@ -69,6 +70,9 @@ REFERENCE_SQL = {
     "personal_changes_after_updates": U.PERSONAL_CHANGES_AFTER_UPDATES_SQL,
     "daily_refresh_changes": U.DAILY_REFRESH_CHANGES_SQL,
     "silver_as_of": U.SILVER_AS_OF_SQL,
+    "dashboard_history": U.DASHBOARD_HISTORY_SQL,
+    "gapless_customer_panel": GAPLESS_CUSTOMER_PANEL_SQL,
+    "stream_silver_refresh": U.STREAM_SILVER_REFRESH_SQL,
     "score_model_features": M.SCORE_MODEL_FEATURES_SQL,
     "extract_drift": M.EXTRACT_DRIFT_SQL,
     "relink_lost_customers": I.RELINK_LOST_CUSTOMERS_SQL,

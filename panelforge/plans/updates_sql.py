@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from panelforge.functions.text import MISSING_TOKENS
-from panelforge.plans.credit_sql import RAW_SQL, with_bronze
+from panelforge.plans.credit_sql import RAW_SQL, clean_ctes, with_bronze
 from panelforge.plans.layers import BANKING_COLUMNS, PERSONAL_COLUMNS
-from panelforge.plans.layers_sql import DIMENSION_FACT_JOIN_SQL, daily_refresh_changes_sql
+from panelforge.plans.layers_sql import DIMENSION_FACT_JOIN_DOCUMENTED_SQL, DIMENSION_FACT_JOIN_SQL, daily_refresh_changes_sql
 from panelforge.sources.extracts import RAW_FIELDS
 
 _TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
@@ -89,3 +89,32 @@ DAILY_REFRESH_CHANGES_SQL = daily_refresh_changes_sql(_APPLIED)
 SILVER_AS_OF_SQL = DIMENSION_FACT_JOIN_SQL.replace(
     RAW_SQL, _APPLIED.replace("FROM credit_updates", "FROM credit_updates WHERE sent_at < TIMESTAMP '2026-10-01'"))
 """Monthly facts with their personal data as known at the end of September 2026."""
+
+STREAM_SILVER_REFRESH_SQL = DIMENSION_FACT_JOIN_DOCUMENTED_SQL.replace(RAW_SQL, _APPLIED)
+"""Monthly facts with their personal data after all corrections, documented cleaning."""
+
+_FIELDS_OF = {t: ", ".join(f"{t}.{f}" for f in RAW_FIELDS) for t in "rw"}
+_STATES = f"""
+WITH msg AS ({MESSAGES_SQL}), ends AS (SELECT DISTINCT date_trunc('month', sent_at) AS report FROM msg),
+w AS (SELECT report, msg.* FROM ends JOIN msg ON sent_at < report + INTERVAL 1 MONTH
+      QUALIFY row_number() OVER (PARTITION BY report, customer_id, month ORDER BY sent_at DESC, update_id DESC) = 1)
+SELECT report, {_FIELDS_OF["w"]} FROM w
+UNION ALL
+SELECT ends.report, {_FIELDS_OF["r"]} FROM ends CROSS JOIN ({RAW_SQL}) r
+LEFT JOIN w ON w.report = ends.report AND w.customer_id = r.customer_id AND w.month = r.month WHERE w.update_id IS NULL"""
+
+
+def _settled(column: str, name: str) -> str:
+    return f"""{name} AS (SELECT report, customer_id, {column} AS {name} FROM p0 WHERE {column} IS NOT NULL GROUP BY 1, 2, 3
+             QUALIFY row_number() OVER (PARTITION BY report, customer_id ORDER BY count(*) DESC, {column}) = 1)"""
+
+
+DASHBOARD_HISTORY_SQL = f"""
+WITH {", ".join(clean_ctes(raw_sql=_STATES)[:2])}, {_settled("credit_score", "score")}, {_settled("v_income", "income")},
+t AS (SELECT report, count(DISTINCT customer_id) AS total FROM p0 GROUP BY 1)
+SELECT CAST(report AS DATE) AS month, score, CAST(any_value(total) AS BIGINT) AS total_customers,
+       CAST(count(DISTINCT customer_id) AS BIGINT) AS customers, count(DISTINCT customer_id) / any_value(total) AS share,
+       CAST(avg(CAST(income AS DECIMAL(38, 2))) AS DOUBLE) AS mean_income
+FROM p0 LEFT JOIN score USING (report, customer_id) LEFT JOIN income USING (report, customer_id) JOIN t USING (report)
+WHERE customer_id IS NOT NULL GROUP BY report, score"""
+"""The dashboard as it stood at the end of each month in which corrections were sent."""

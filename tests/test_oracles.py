@@ -13,7 +13,8 @@ from conftest import duck_for
 SKIP_HERE = {"stream_ingest_extracts"}  # needs landing files; covered by the file-stream test
 ODD = ["ingest_raw_extracts", "clean_panel", "clean_panel_documented", "chronological_panel",
        "personal_table", "duplicate_customer_months", "validate_raw_extracts", "apply_raw_updates",
-       "out_of_order_updates", "stream_latest_updates", "cross_customer_fills", "panel_completeness"]
+       "out_of_order_updates", "stream_latest_updates", "cross_customer_fills", "panel_completeness",
+       "dashboard_history", "gapless_customer_panel"]
 
 
 def check(spark, folder, name):

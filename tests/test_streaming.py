@@ -3,12 +3,14 @@
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from panelforge import jobs
 from panelforge.compare import diff_frames
 from panelforge.plans.sql_reference import REFERENCE_SQL
-from panelforge.streaming import updates as S
+from panelforge.streaming import silver, updates as S
 from panelforge.streaming.extracts import ingest_stream, run_append
 
 from conftest import duck_for
@@ -65,3 +67,29 @@ def test_file_stream_ingest_reads_each_file_once(spark, data_root):
     got = spark.read.parquet(out).toPandas()
     want = duck_for(folder).execute(REFERENCE_SQL["ingest_raw_extracts"]).df()
     assert diff_frames(got, want) == []
+
+
+def test_silver_stream_survives_a_stop_within_a_batch(spark, data_root, monkeypatch):
+    folder = os.path.join(data_root, "sf0.001")
+    work = tempfile.mkdtemp(prefix="silver-")
+    feed, root = os.path.join(work, "feed"), os.path.join(work, "tables")
+    updates = jobs.update_rows(spark, folder)
+    # Two files with mixed order of messages; some are in both.
+    for other in (0, 1):
+        updates.where(F.abs(F.hash("update_id")) % 3 != other).coalesce(1).write.mode("append").parquet(feed)
+    real, calls = silver.recompute_customers, []
+
+    def stop_at_the_second_batch(*args):
+        calls.append(args[-1])
+        if len(calls) == 2:
+            raise RuntimeError("stopped for the test")
+        return real(*args)
+    monkeypatch.setattr(silver, "recompute_customers", stop_at_the_second_batch)
+    with pytest.raises(StreamingQueryException):
+        jobs.stream_silver_refresh(spark, folder, root, feed)
+    got = jobs.stream_silver_refresh(spark, folder, root, feed).toPandas()
+    assert calls == [0, 1, 1]
+    assert diff_frames(got, duck_for(folder).execute(REFERENCE_SQL["stream_silver_refresh"]).df()) == []
+    # A batch that was applied already is skipped.
+    silver.apply_batch(jobs.raw_rows(spark, folder), updates, 1, root)
+    assert len(calls) == 3
