@@ -5,13 +5,15 @@ repetitive texts.  The other rules compare four rates with limits read from
 quantile sketches: every task sketches its rows and the sketches of a (language,
 source) pair merge into one, so no values are collected.  A limit is the upper
 quartile plus ``SPREAD`` times the interquartile range plus a tolerance, which
-keeps ordinary texts when a source is very even.  The limit of a language is the
-median of its sources' limits (the lower one of two), whatever their size.
-Sources with fewer than ``MIN_ROWS`` documents are too small for quartiles of
-their own; their sketches merge into groups of about that size, which count like
-a source each.  A small source takes the limits of its language, as does any
-source whose own limit is laxer, so that a source full of junk doesn't excuse it
-as long as the language has others.
+keeps ordinary texts when a source is very even.
+
+Up to ``VOTERS`` groups of sources vote on the limit of their language, so that very
+many small sources still make up groups with quartiles of their own.  The limit has
+``VOTE_SHARE`` of the votes below it: of two sources of like size the stricter one
+counts, and a source full of junk doesn't excuse itself as long as others weigh enough.  A source is held to its language's limit, drawn towards its own limit where
+that is stricter.  How far, and how much a group's vote weighs, grows steadily with
+the number of rows: ``HALF_ROWS`` of them count half.  No single document moves a
+source from one rule to another.
 
 Defined results: a null or empty text has zero words and fails the base rules.
 Null languages and sources are groups of their own.  Every row gets a result.
@@ -30,7 +32,7 @@ from panelforge.session import stored
 SYMBOLS = b"#*$%&|<>"
 SPACES = b" \t\n\x0b\x0c\r"
 MIN_WORDS, MAX_REPEAT_PERCENT = 50, 50
-MIN_ROWS, SPREAD = 200, 3.0
+VOTERS, VOTE_SHARE, HALF_ROWS, SPREAD = 64, 0.4, 200, 3.0
 COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_lines long"
 # How far above the quartile fence a rate may lie.  One repeated line in a text of three is no fault yet.
 TOLERANCES = {"symbol_rate": 0.05, "dup_line_rate": 0.35, "repeat_rate": 0.30, "word_length": 2.0}
@@ -77,20 +79,22 @@ def _limits(sketches: DataFrame, prefix: str) -> list[Column]:
     return out
 
 
-def _language_limits(per_source: DataFrame) -> DataFrame:
-    """The median limit of each language's sources, small ones merged into groups."""
-    small = F.col("n") < MIN_ROWS
-    sizes = per_source.groupBy(F.col("lang").alias("l")).agg(
-        F.greatest(F.floor(F.sum(F.when(small, F.col("n")).otherwise(0)) / MIN_ROWS), F.lit(1)).alias("n_groups"))
-    group = F.when(small, F.pmod(F.xxhash64("source"), F.col("n_groups")))
-    voters = per_source.join(sizes, F.col("lang").eqNullSafe(F.col("l"))).groupBy(
-        "l", group.alias("g"), F.when(~small, F.col("source")).alias("s")).agg(
+def _weight() -> Column:
+    """How much ``n`` rows count, from 0 to 1."""
+    return F.col("n") / (F.col("n") + HALF_ROWS)
+
+
+def source_limits(per_source: DataFrame) -> DataFrame:
+    """(l, s, max_<rate>...): the limits of each language and source, from its row count ``n`` and its sketches."""
+    voters = per_source.groupBy("lang", F.pmod(F.xxhash64("source"), F.lit(VOTERS)).alias("g")).agg(
         F.sum("n").alias("n"), *(F.kll_merge_agg_double(r).alias(r) for r in TOLERANCES))
-    voters = voters.select("l", "n", *_limits(voters, "lang"))
-    # A group that stayed small has no say beside larger ones.
-    return voters.groupBy("l").agg(*(F.coalesce(
-        F.percentile_approx(F.when(F.col("n") >= MIN_ROWS, F.col(c)), 0.5), F.percentile_approx(c, 0.5)).alias(c)
-        for c in (f"lang_{r}" for r in TOLERANCES)))
+    votes = voters.select("lang", F.ceil(1000 * _weight()).alias("votes"), *_limits(voters, "group"))
+    shared = votes.groupBy(F.col("lang").alias("l")).agg(
+        *(F.percentile(f"group_{r}", F.lit(VOTE_SHARE), F.col("votes")).alias(f"lang_{r}") for r in TOLERANCES))
+    own = per_source.select("lang", F.col("source").alias("s"), "n", *_limits(per_source, "own"))
+    return own.join(shared, F.col("lang").eqNullSafe(F.col("l"))).select("l", "s", *(
+        (F.col(f"lang_{r}") - _weight() * F.greatest(F.col(f"lang_{r}") - F.col(f"own_{r}"), F.lit(0.0))).alias(f"max_{r}")
+        for r in TOLERANCES))
 
 
 def apply_rules(docs: DataFrame) -> DataFrame:
@@ -102,13 +106,7 @@ def apply_rules(docs: DataFrame) -> DataFrame:
         100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))).withColumns(rates)
     per_source = stored(rows.where("not base_failed").groupBy("lang", "source").agg(
         F.count(F.lit(1)).alias("n"), *(F.kll_sketch_agg_double(r).alias(r) for r in rates)), "sketches")
-    per_lang = _language_limits(per_source)
-    own = per_source.select("lang", "source", "n", *_limits(per_source, "own"))
-    limits = own.join(per_lang, F.col("lang").eqNullSafe(F.col("l")), "left")
-    for r in rates:
-        shared = F.col(f"lang_{r}")
-        limits = limits.withColumn(f"max_{r}", F.when(F.col("n") < MIN_ROWS, shared).otherwise(F.least(f"own_{r}", shared)))
-    limits = limits.select(F.col("lang").alias("l"), F.col("source").alias("s"), *(f"max_{r}" for r in rates))
+    limits = source_limits(per_source)
     judged = rows.join(limits, F.col("lang").eqNullSafe(F.col("l")) & F.col("source").eqNullSafe(F.col("s")), "left")
     within = F.lit(True)
     for r in rates:

@@ -50,6 +50,31 @@ def test_quality_counts_and_limits(spark):
     assert [d for d, k in kept.items() if not k] == [100, 101, 102] or {d for d, k in kept.items() if not k} == {100, 101, 102}
 
 
+def test_quality_counts_equal_a_plain_count():
+    rng = random.Random(8)
+    for _ in range(300):
+        text = "".join(rng.choices(["a", "b", "é", "#", "<", " ", " ", "\n", "\t", "\u00a0", "a b a\n"], k=rng.randrange(60)))
+        words = re.findall("[^\x20\x09-\x0D]+", text)
+        triples = [tuple(words[i:i + 3]) for i in range(len(words) - 2)]
+        inside = {i + k for i, t in enumerate(triples) if triples.count(t) > 1 for k in range(3)}
+        lines = [line for line in text.split("\n") if re.search("[^\x20\x09-\x0D]", line)]
+        again = sum(line in lines[:i] for i, line in enumerate(lines))
+        assert quality.counts_of(text) == (len(words), sum(map(len, words)), len(re.findall("[#*$%&|<>]", text)), again, len(inside), len(lines))
+
+
+def test_quality_limits_move_steadily_with_the_size_of_a_source(spark):
+    def limit(n: int) -> float:
+        rates = spark.range(n + 5000).selectExpr("'en' AS lang", f"IF(id < {n}, 'even', concat('s', id % 5)) AS source", "id % 100 / 100D AS wide", f"id < {n} AS even")
+        sketches = rates.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n"), *(
+            F.kll_sketch_agg_double(F.when(F.col("even"), 0.1).otherwise(F.col("wide"))).alias(r) for r in quality.TOLERANCES))
+        return quality.source_limits(sketches).where("s = 'even'").first()["max_symbol_rate"]
+
+    few, some, one_more, many = map(limit, (1, 199, 200, 20000))
+    # Sketches are estimates, so equal data can give slightly different quartiles.
+    assert few > some > many and abs(some - one_more) < 0.05
+    assert many - 0.15 < 0.05
+
+
 def test_short_boilerplate_between_long_lines_is_rejected(spark):
     def text(doc: int, boilerplate: int) -> str:
         lines = [" ".join(f"d{doc}l{i}w{j}" for j in range(12)) for i in range(20 - boilerplate)]
