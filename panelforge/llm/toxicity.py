@@ -36,7 +36,8 @@ _BREAKS = {c: " " for c in range(128) if not chr(c).isalnum() and chr(c) not in
 PATTERNS = {
     "masked letters": re.compile(r"\b\w+[*@$]+\w+\b"),
     "aimed at the reader": re.compile(r"(?i)\b(?:you|du|tu|vous|usted)\b[^.\n]{0,20}\b(?:idiot|stupid|trash|scum|moron)"),
-    "shouted threat": re.compile(r"\b(?:KILL|DIE|HATE)\b.*!"),
+    # The first such word of a line decides, so a long line is read once.
+    "shouted threat": re.compile(r"(?m)^(?>.*?\b(?:KILL|DIE|HATE)\b).*!"),
 }
 
 

@@ -40,6 +40,17 @@ def test_toxicity_on_held_out_rows(spark):
     assert alone < 0.01
 
 
+def test_shouted_threats_in_long_lines():
+    plain, pattern = re.compile(r"\b(?:KILL|DIE|HATE)\b.*!"), toxicity.PATTERNS["shouted threat"]
+    rng = random.Random(5)
+    for _ in range(3000):
+        text = "".join(rng.choices(["DIE", "KILL", "!", " ", "\n", "x", "é"], k=rng.randrange(12)))
+        assert bool(pattern.search(text)) == bool(plain.search(text))
+    start = time.time()
+    assert not pattern.search("DIE " * 500_000)
+    assert time.time() - start < 5
+
+
 def test_quality_counts_and_limits(spark):
     assert quality.counts_of("a b c\na b c\n\n# x") == (8, 8, 1, 1, 6, 3)
     assert quality.counts_of(None) == (0, 0, 0, 0, 0, 0)
