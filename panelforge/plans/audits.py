@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelforge.functions.codes import MONTHS, month_label, month_number
 from panelforge.functions.text import WHITESPACE
-from panelforge.operators.blocks import DEFAULT_BLOCK_ROWS, attach_per_key, partition_by_block, with_block
+from panelforge.operators.blocks import DEFAULT_BLOCK_ROWS, attach_per_key, auto_block_rows, partition_by_block, with_block
 from panelforge.operators.scan import Scan, scan_columns
 from panelforge.plans.credit import (
     BRONZE_COLUMNS, KEY, VARYING, bronze_columns, parse_fields, prepare,
@@ -26,9 +26,9 @@ def _unpivot(df: DataFrame, ids: list[str], values: list[str], name: str, value:
     return df.unpivot(ids, values, name, value)
 
 
-def cross_customer_fills(raw: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+def cross_customer_fills(raw: DataFrame, block_rows: int | None = None) -> DataFrame:
     """How many cells the table-wide backward fill takes from another customer's row."""
-    p = parse_fields(prepare(raw, block_rows), "as_coded")
+    p = parse_fields(prepare(raw, block_rows or auto_block_rows(raw)), "as_coded")
     cols = {**{k: v for k, v in VARYING.items()}, "late": "_v_late"}
     names = {"salary": "Salario_Liquido_Mensal", "limit": "Quantidade_de_Mudancas_de_Limite",
              "inquiries": "Numero_de_Consultas_de_Credito", "late": "Numero_de_Pagamentos_Atrasados"}
