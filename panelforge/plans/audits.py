@@ -159,22 +159,22 @@ def score_transition_matrix(raw: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("transitions") / F.sum("transitions").over(Window.partitionBy("from_score")))
 
 
-def flag_raw_problems(raw: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+def flag_raw_problems(raw: DataFrame) -> DataFrame:
     """Raw rows with an array of problem reasons (empty when the row is fine).
 
-    A repeated line is found by the first arrival of its exact copy group,
-    attached through arrival blocks, so a huge copy group stays split.
+    Copies are found by a digest of their fields.  Only digests that occur more than once
+    are joined to the rows, and Spark splits the rows of a huge group of copies.
     """
-    fp = F.to_json(F.struct(*[F.col(f) for f in RAW_FIELDS]))
-    df = partition_by_block(with_block(raw.withColumn("_fp", fp), "line_no", block_rows))
-    first = df.groupBy("_fp").agg(F.min(F.struct("src", "line_no")).alias("_first"))
-    df = attach_per_key(df, first, "_fp")
-    repeated = ~((F.col("_first.src") == F.col("src")) & (F.col("_first.line_no") == F.col("line_no")))
+    df = raw.withColumn("_fp", F.unhex(F.sha2(F.to_json(F.struct(*RAW_FIELDS)), 256)))
+    copies = df.groupBy("_fp").agg(F.min(F.struct("src", "line_no")).alias("_first"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    # Every row has a digest, so the size of the compressed extracts must not decide on a broadcast.
+    df = df.join(copies.hint("merge"), "_fp", "left")
+    repeated = F.col("_first") != F.struct("src", "line_no")
     reasons = F.array_compact(F.array(
         F.when(F.col(KEY).isNull(), F.lit("null_customer")),
         F.when(month_label("month").isNull(), F.lit("unknown_month")),
         F.when(repeated, F.lit("repeated_line"))))
-    return df.withColumn("reasons", reasons).drop("_fp", "_first", "_blk")
+    return df.withColumn("reasons", reasons).drop("_fp", "_first", "_n")
 
 
 def validate_raw_extracts(flagged: DataFrame) -> DataFrame:

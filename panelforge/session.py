@@ -8,6 +8,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 # Settings every job here is planned for.  Adaptive execution re-plans joins at
 # runtime (a side measured below the broadcast threshold is broadcast, bigger
 # ones stay sort-merge) and splits skewed shuffle partitions.
@@ -22,6 +24,9 @@ RECOMMENDED_CONF = {
     # Lets joins on (key, source, block) reuse the (source, block) partitioning
     # of the big table instead of shuffling it again.
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    # Exchanges start with many partitions, which adaptive execution merges to a good
+    # size, so that a task reads no more when the tables grow.
+    FIRST_PARTITIONS: "400",
 }
 
 
