@@ -49,8 +49,8 @@ def to_nullable_int(c) -> Column:
 
 def regex_extract_number(c, pattern: str, group: int = 1) -> Column:
     """First captured number as double, null when the pattern does not match."""
-    c = _col(c)
-    return F.when(c.rlike(pattern), F.regexp_extract(c, pattern, group).try_cast("double"))
+    # Without a match the extracted text is empty, which is no number.
+    return F.regexp_extract(_col(c), pattern, group).try_cast("double")
 
 
 def duration_to_months(c, years_word: str = "Year", months_word: str = "Month") -> Column:

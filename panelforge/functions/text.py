@@ -59,9 +59,11 @@ def keep_chars(c, allowed: str, literal: str | None = None) -> Column:
     return F.when(only_chars(c, literal), c).otherwise(scrubbed)
 
 
-def symbols_to_space(c, allowed: str = "a-zA-Z" + WHITESPACE) -> Column:
-    """Replace each character outside ``allowed`` with one space (runs kept)."""
-    return F.regexp_replace(_col(c), f"[^{allowed}]", " ")
+def symbols_to_space(c, allowed: str = "a-zA-Z" + WHITESPACE, literal: str | None = None) -> Column:
+    """Replace each character outside ``allowed`` with one space (runs kept); ``literal`` as in ``keep_chars``."""
+    c = _col(c)
+    spaced = F.regexp_replace(c, f"[^{allowed}]", " ")
+    return spaced if literal is None else F.when(only_chars(c, literal), c).otherwise(spaced)
 
 
 def strip_whitespace(c) -> Column:

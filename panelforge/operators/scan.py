@@ -205,6 +205,11 @@ def scan_finish(joined: DataFrame, r: ScanRequest) -> DataFrame:
     return joined.withColumns(outs).drop(*temp)
 
 
+def scan_within(df: DataFrame, r: ScanRequest) -> DataFrame:
+    """A scan of entities that each fit into one window (no segment columns): nothing is carried in."""
+    return scan_finish(scan_local(df, r).withColumns({c: F.lit(None) for c in _carry_names(r)}), r)
+
+
 def merge_contexts(contexts: list[DataFrame], keys: list[str]) -> DataFrame:
     """Full-outer merge of context tables that share their (key, block) columns."""
     out = contexts[0]

@@ -8,14 +8,17 @@ intent instead: calendar-order fills that stay inside the customer, signed
 ages and late-payment counts, and instalments repaired from the customer's
 other instalments.
 
-Every per-customer step runs through bounded arrival blocks (see
-``operators.blocks``): the big table is exchanged once by (source, block),
-and per-customer results arrive as small context tables.
+Customers are settled in windows over their rows.  A customer with more rows
+than a window should hold runs through bounded arrival blocks instead (see
+``operators.blocks``), and its results arrive as small context tables.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelforge.functions.codes import encode_labels, month_label, month_number
@@ -26,21 +29,21 @@ from panelforge.functions.text import (
     strip_whitespace, symbols_to_space, title_case,
 )
 from panelforge.operators.blocks import (
-    DEFAULT_BLOCK_ROWS, auto_block_rows, join_context, partition_by_block, with_block,
+    DEFAULT_BLOCK_ROWS, attach_per_key, auto_block_rows, join_context, partition_by_block, segments, with_block,
 )
 from panelforge.operators.scan import (
-    Scan, ScanRequest, merge_contexts, scan_apply, scan_context, scan_finish, scan_local,
+    Scan, ScanRequest, merge_contexts, scan_columns, scan_context, scan_finish, scan_local, scan_within,
 )
-from pyspark import StorageLevel
-
 from panelforge.operators.stats import group_medians, group_modes
-from panelforge.session import ensure_checkpoint_dir
+from panelforge.session import ensure_checkpoint_dir, stored
 
 KEY = "customer_id"
 # Raw fields still needed after parsing; ``delivered`` is false for rows added for months that no extract holds.
 KEEP_RAW = ("src", "line_no", "id", KEY, "month", "type_of_loan", "credit_score", "delivered")
 PROFILES = ("as_coded", "as_documented")
 BLOCK = ("src", "_blk")
+# Customers with more rows are spread over arrival blocks.
+WINDOW_ROWS = 50_000
 ARRIVAL = Scan(KEY)
 CALENDAR = Scan(KEY, segment=("_mo", "src", "_blk"))
 
@@ -48,7 +51,9 @@ CALENDAR = Scan(KEY, segment=("_mo", "src", "_blk"))
 NAME_CHARS = "a-zA-Z" + WHITESPACE + "."
 NAME_LITERAL = ASCII_LETTERS + WHITESPACE_CHARS + "."
 MIX_CHARS = "a-zA-Z" + WHITESPACE
+MIX_LITERAL = ASCII_LETTERS + WHITESPACE_CHARS
 BEHAVIOUR_CHARS = "a-zA-Z,_"
+BEHAVIOUR_LITERAL = ASCII_LETTERS + ",_"
 OCCUPATION_SENTINELS = ["Valor ausente", "", " "]
 DEFAULT_BEHAVIOUR = "Low_spent_Small_value_payments"
 NO_LOAN = "No Loan"
@@ -115,11 +120,21 @@ def whole(c: Column) -> Column:
     return F.when(c == F.rint(c), c)
 
 
+def placed(raw: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Add the arrival block and calendar ordinal."""
+    return with_block(raw, "line_no", block_rows).withColumn("_mo", F.coalesce(month_number("month"), F.lit(13)))
+
+
 def prepare(raw: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Add the arrival block and calendar ordinal; exchange once by block."""
-    df = with_block(raw, "line_no", block_rows)
-    df = df.withColumn("_mo", F.coalesce(month_number("month"), F.lit(13)))
-    return partition_by_block(df, BLOCK)
+    return partition_by_block(placed(raw, block_rows), BLOCK)
+
+
+def parsed(raw: DataFrame, profile: str, parts: set[str], block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """The parsed values that some stages need, with the columns that place a row."""
+    p = parse_fields(placed(raw, block_rows), profile)
+    values = {v for part in parts for v in STAGE_VALUES[part]}
+    return p.select(*[c for c in p.columns if c in KEEP_RAW or c in ("_blk", "_mo") or c in values or c in STAGES["plain"]])
 
 
 def parsed_blocks(raw: DataFrame, profile: str, parts: set[str], block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
@@ -131,12 +146,9 @@ def parsed_blocks(raw: DataFrame, profile: str, parts: set[str], block_rows: int
     folder, so a lost executor costs no recomputation from the raw files.
     """
     ensure_checkpoint_dir(raw.sparkSession)
-    p = parse_fields(prepare(raw, block_rows), profile)
-    values = {v for part in parts for v in STAGE_VALUES[part]}
-    keep = [c for c in p.columns if c in KEEP_RAW or c in ("_blk", "_mo") or c in values or c in STAGES["plain"]]
     # Persist first so the checkpoint writes what the count computed, instead
     # of computing the rows a second time.
-    p = p.select(*keep).persist(StorageLevel.MEMORY_AND_DISK)
+    p = partition_by_block(parsed(raw, profile, parts, block_rows), BLOCK).persist(StorageLevel.MEMORY_AND_DISK)
     stored = p.checkpoint(eager=True)
     p.unpersist()
     return stored
@@ -157,11 +169,10 @@ def parse_fields(df: DataFrame, profile: str = "as_coded") -> DataFrame:
         "Saldo_Devedor": round_half_even(num(scrub_decimal("outstanding_debt")), 2),
         "Taxa_de_Utilizacao_de_Credito": round_half_even(num("credit_utilization_ratio"), 2),
         "Pagamento_do_Valor_Minimo": encode_labels("payment_of_min_amount"),
-        "_v_name": title_case(keep_chars("name", NAME_CHARS, NAME_LITERAL)),
+        "_v_name": keep_chars("name", NAME_CHARS, NAME_LITERAL),
         "_v_ssn": scrub_digits("ssn"),
-        "_v_occupation": sentinels_to_null(strip_whitespace(symbols_to_space("occupation")),
-                                           OCCUPATION_SENTINELS),
-        "_v_mix": strip_whitespace(keep_chars("credit_mix", MIX_CHARS)),
+        "_v_occupation": strip_whitespace(symbols_to_space("occupation", literal=MIX_LITERAL)),
+        "_v_mix": strip_whitespace(keep_chars("credit_mix", MIX_CHARS, MIX_LITERAL)),
         "_v_accounts": whole(num("num_bank_accounts")),
         "_v_rate": whole(num("interest_rate")),
         "_v_loans": F.coalesce(num(scrub_digits("num_of_loan")), no_loans),
@@ -175,8 +186,12 @@ def parse_fields(df: DataFrame, profile: str = "as_coded") -> DataFrame:
         "_v_age": null_out_of_range(num(signed("age")), *AGE_RANGE),
         "_v_invest": round_half_even(num(scrub_decimal("amount_invested_monthly")), 2),
         "_v_balance": round_half_even(num("monthly_balance"), 2),
-        "_v_behaviour": F.nullif(keep_chars("payment_behaviour", BEHAVIOUR_CHARS), F.lit("")),
+        "_v_behaviour": keep_chars("payment_behaviour", BEHAVIOUR_CHARS, BEHAVIOUR_LITERAL),
         "_v_emi": round_half_even(num("total_emi_per_month"), 2),
+    }).withColumns({  # A second step, so that the scrubbed text is computed once.
+        "_v_name": title_case("_v_name"),
+        "_v_occupation": sentinels_to_null("_v_occupation", OCCUPATION_SENTINELS),
+        "_v_behaviour": F.nullif("_v_behaviour", F.lit("")),
     })
 
 
@@ -184,22 +199,8 @@ def _needs(parts: set[str], *names: str) -> bool:
     return any(n in parts for n in names)
 
 
-def bronze_columns(raw: DataFrame, profile: str = "as_coded", parts=None,
-                   block_rows: int | None = None) -> DataFrame:
-    """The cleaning, limited to the stages in ``parts`` (all by default).
-
-    Returns every input column plus the output columns of the chosen stages
-    (see ``STAGES``).  Stages share one exchange of the rows, one mode pass,
-    one median pass and one context join per scan.
-    """
-    _check_profile(profile)
-    documented = profile == "as_documented"
-    parts = set(STAGES) if parts is None else set(parts)
-    block_rows = block_rows or auto_block_rows(raw, "line_no")
-    p = parsed_blocks(raw, profile, parts, block_rows)
-    key_ok = F.col(KEY).isNotNull()
-
-    # Per-customer modes and medians of the parsed values.
+def _votes(parts: set[str], documented: bool) -> tuple[dict[str, Column], dict[str, Column], dict[str, Column]]:
+    """What each customer's modes (text, then numbers) and medians are taken over."""
     text = {o: F.col(c) for o, c in TEXT_MODES.items() if _needs(parts, "text")}
     numeric = {}
     if _needs(parts, "numbers"):
@@ -216,69 +217,144 @@ def bronze_columns(raw: DataFrame, profile: str = "as_coded", parts=None,
         medians["_d_balance"] = F.col("_v_balance")
     if documented and _needs(parts, "loans"):
         medians["_d_emi"] = F.when(F.col("_v_emi") != 0, F.col("_v_emi"))
-    per_key = None
-    if text or numeric:
-        per_key = group_modes(p, KEY, text=text, numeric=numeric)
-    if medians:
-        med = group_medians(p, KEY, medians)
-        per_key = med if per_key is None else per_key.join(med, KEY, "full")
+    return text, numeric, medians
 
-    # Ordered scans.
-    fill_cols = {}
-    if _needs(parts, "varying"):
-        fill_cols.update(VARYING)
-    if _needs(parts, "late"):
-        fill_cols["late"] = "_v_late"
-    requests = []
+
+def _fill_columns(parts: set[str]) -> dict[str, str]:
+    return (VARYING if _needs(parts, "varying") else {}) | ({"late": "_v_late"} if _needs(parts, "late") else {})
+
+
+def _scans(parts: set[str], documented: bool, arrival: Scan, calendar: Scan) -> list[ScanRequest]:
+    """The ordered fills of the chosen stages."""
+    fill_cols = _fill_columns(parts)
+    ffill = {f"_f_{k}": v for k, v in fill_cols.items()}
+    interp = {"_i_credit": "_v_credit"} if _needs(parts, "credit") else {}
+    ages = ({"_f_age": "_v_age"}, {"_b_age": "_v_age"}) if _needs(parts, "ages") else ({}, {})
     if documented:
-        ffill = {f"_f_{k}": v for k, v in fill_cols.items()}
         bfill = {f"_b_{k}": v for k, v in fill_cols.items()}
-        interp = {}
-        if _needs(parts, "ages"):
-            ffill["_f_age"], bfill["_b_age"] = "_v_age", "_v_age"
-        if _needs(parts, "credit"):
-            interp["_i_credit"] = "_v_credit"
-        if ffill or interp:
-            requests.append(ScanRequest(CALENDAR, ffill=ffill, bfill=bfill, interp=interp, tag="c"))
+        found = [ScanRequest(calendar, ffill=ffill | ages[0], bfill=bfill | ages[1], interp=interp, tag="c")]
     else:
-        ffill = {f"_f_{k}": v for k, v in fill_cols.items()}
-        interp = {"_i_credit": "_v_credit"} if _needs(parts, "credit") else {}
-        if ffill or interp:
-            requests.append(ScanRequest(ARRIVAL, ffill=ffill, interp=interp, tag="a"))
-        if _needs(parts, "ages"):
-            requests.append(ScanRequest(CALENDAR, ffill={"_f_age": "_v_age"}, bfill={"_b_age": "_v_age"}, tag="c"))
-
-    # All per-customer context (scan carries and per-key stats) is merged
-    # into one table keyed by (customer, source, block): one join of the rows.
+        found = [ScanRequest(calendar, ffill=ages[0], bfill=ages[1], tag="c"), ScanRequest(arrival, ffill=ffill, interp=interp, tag="a")]
+    return [r for r in found if r.ffill or r.interp]
+
+
+def large_customers(raw: DataFrame, most: int) -> tuple[list[str], bool]:
+    """Customers with over ``most`` rows, and whether some rows have no customer."""
+    counts = raw.groupBy(KEY).agg(F.count(F.lit(1)).alias("n"))
+    # At most one id for every ``most`` rows.
+    found = [r[0] for r in counts.where((F.col("n") > most) | F.col(KEY).isNull()).select(KEY).collect()]
+    return [k for k in found if k is not None], None in found
+
+
+def _median(c: Column) -> Column:
+    return F.median(F.when(~F.isnan(c), c + F.lit(0.0))).over(Window.partitionBy(KEY))
+
+
+def _settle_by_customer(p: DataFrame, parts: set[str], documented: bool) -> DataFrame:
+    """Modes, medians and ordered fills of customers whose rows fit into one window."""
+    text, numeric, medians = _votes(parts, documented)
+    for r in _scans(parts, documented, Scan(KEY, (), ("src", "line_no"), ()), Scan(KEY, (), ("_mo", "src", "line_no"), ())):
+        p = scan_within(p, r)
+    everyone = Window.partitionBy(KEY)
+    # Adding zero makes one value of both signs of zero.
+    modes = {o: F.mode(c, True).over(everyone) for o, c in text.items()} | {
+        o: F.mode(c + F.lit(0.0), True).over(everyone) for o, c in numeric.items()}
+    return p.withColumns(modes | {o: _median(c) for o, c in medians.items()})
+
+
+def _settle_nameless(p: DataFrame, parts: set[str], documented: bool) -> DataFrame:
+    """Rows without a customer have no modes, medians or fills of their own."""
+    text, numeric, medians = _votes(parts, documented)
+    outs = [o for r in _scans(parts, documented, ARRIVAL, CALENDAR) for o in (*r.ffill, *r.bfill, *r.interp)]
+    none = F.lit(None)
+    return p.withColumns({o: none.cast("string") for o in text} | {o: none.cast("double") for o in (*numeric, *medians, *outs)})
+
+
+def _settle_by_block(p: DataFrame, parts: set[str], documented: bool) -> DataFrame:
+    """Modes, medians and ordered fills of customers of any size, whose rows stay spread over arrival blocks.
+
+    All per-customer context (scan carries and statistics) is merged into one table keyed
+    by (customer, source, block): one join of the rows.
+    """
+    text, numeric, medians = _votes(parts, documented)
+    per_key = group_modes(p, KEY, text=text, numeric=numeric) if text or numeric else None
+    if medians:
+        med = group_medians(p, KEY, medians)
+        per_key = med if per_key is None else per_key.join(med, KEY, "full")
+    requests = _scans(parts, documented, ARRIVAL, CALENDAR)
     local = p
     for r in requests:
         local = scan_local(local, r)
-    seg = p.where(F.col(KEY).isNotNull()).groupBy(KEY, *BLOCK).agg(F.count(F.lit(1)).alias("_seg_rows"))
-    contexts = [seg.select(KEY, *BLOCK)] + [scan_context(local, r) for r in requests]
+    seg = segments(p, KEY, BLOCK).select(KEY, *BLOCK)
+    contexts = [seg] + [scan_context(local, r) for r in requests]
     if per_key is not None:
-        contexts.append(seg.select(KEY, *BLOCK).join(per_key, KEY, "inner"))
+        contexts.append(seg.join(per_key, KEY, "inner"))
     df = join_context(local, merge_contexts(contexts, [KEY, *BLOCK]), KEY, BLOCK)
     for r in requests:
         df = scan_finish(df, r)
+    return df
+
+
+def _next_in_table(frames: list[DataFrame], fill_cols: dict[str, str]) -> DataFrame:
+    """For each row with a gap left: the next values of the whole table, whichever customer they belong to."""
+    carried = [f.select(KEY, *BLOCK, "line_no", *[f"_f_{k}" for k in fill_cols]) for f in frames]
+    rows = stored(reduce(DataFrame.unionByName, carried), "carried")
+    found = scan_columns(rows, Scan(None), bfill={f"_n_{k}": f"_f_{k}" for k in fill_cols}, tag="g")
+    gap = reduce(Column.__or__, [F.col(f"_f_{k}").isNull() & F.col(f"_n_{k}").isNotNull() for k in fill_cols])
+    return stored(found.where(gap).select(KEY, "src", "line_no", *[f"_n_{k}" for k in fill_cols]), "gaps")
+
+
+def bronze_columns(raw: DataFrame, profile: str = "as_coded", parts=None,
+                   block_rows: int | None = None) -> DataFrame:
+    """The cleaning, limited to the stages in ``parts`` (all by default).
 
-    # Fills that finish the varying fields and the late-payment counts.
-    if fill_cols:
-        if documented:
-            filled = {k: F.coalesce(F.col(f"_f_{k}"), F.col(f"_b_{k}")) for k in fill_cols}
-            df = df.withColumns({f"_g_{k}": c for k, c in filled.items()})
-        else:
-            g = ScanRequest(Scan(None), bfill={f"_g_{k}": f"_f_{k}" for k in fill_cols}, tag="g")
-            lg = scan_local(df, g)
-            df = scan_apply(lg, scan_context(lg, g), g)
+    Returns the placing columns, the parsed values and the output columns of the chosen
+    stages (see ``STAGES``).  The rows are exchanged once, by customer, and settled in
+    windows.  Customers with too many rows for a window, such as a placeholder id, are
+    settled through arrival blocks instead.
+    """
+    _check_profile(profile)
+    documented = profile == "as_documented"
+    parts = set(STAGES) if parts is None else set(parts)
+    block_rows = block_rows or auto_block_rows(raw, "line_no")
+    large, nameless = large_customers(raw, min(block_rows, WINDOW_ROWS))
+    known = F.col(KEY).isNotNull()
+    small = _settle_by_customer(parsed(raw.where(known & ~F.col(KEY).isin(large)), profile, parts, block_rows), parts, documented)
+    # Rows, the columns that find one of them, and how the late counts get their customer's median.
+    frames = [(small, [KEY, "src", "line_no"], lambda df: df.withColumn("_d_late", _median(F.col("_r_late"))))]
+    if nameless:
+        frames.append((_settle_nameless(parsed(raw.where(~known), profile, parts, block_rows), parts, documented), ["src", "line_no"],
+                       lambda df: df.withColumn("_d_late", F.lit(None).cast("double"))))
+    if large:
+        spread = parsed_blocks(raw.where(F.col(KEY).isin(large)), profile, parts, block_rows)
+        frames.append((stored(_settle_by_block(spread, parts, documented), "settled"), ["src", "line_no"],
+                       lambda df: attach_per_key(df, group_medians(df, KEY, {"_d_late": F.col("_r_late")}), KEY, BLOCK)))
+
+    fill_cols = _fill_columns(parts)
+    after = _next_in_table([f[0] for f in frames], fill_cols) if fill_cols and not documented else None
+    done = []
+    for df, place, medians_of in frames:
+        if after is not None:
+            # A compressed table looks small, so its size must not decide on a broadcast.
+            df = df.join(after.select(*place, *[f"_n_{k}" for k in fill_cols]).hint("merge"), place, "left")
+        rest = "_b" if documented else "_n"
+        df = df.withColumns({f"_g_{k}": F.coalesce(F.col(f"_f_{k}"), F.col(f"{rest}_{k}")) for k in fill_cols}) if fill_cols else df
+        if _needs(parts, "late"):
+            df = df.withColumn("_r_late", null_out_of_range(F.col("_g_late"), *LATE_RANGE))
+            df = medians_of(df)
+        done.append(_outputs(df, parts, documented))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), done)
+
+
+def _outputs(df: DataFrame, parts: set[str], documented: bool) -> DataFrame:
+    """Add the output columns of the chosen stages to settled rows."""
+    key_ok = F.col(KEY).isNotNull()
     out: dict[str, Column] = {}
     if _needs(parts, "varying"):
         out["Salario_Liquido_Mensal"] = F.col("_g_salary")
         out["Quantidade_de_Mudancas_de_Limite"] = to_nullable_int(F.col("_g_limit"))
         out["Numero_de_Consultas_de_Credito"] = to_nullable_int(F.col("_g_inquiries"))
     if _needs(parts, "late"):
-        df = df.withColumn("_r_late", null_out_of_range(F.col("_g_late"), *LATE_RANGE))
-        late_med = group_medians(df, KEY, {"_d_late": F.col("_r_late")})
-        df = join_context(df, seg.select(KEY, *BLOCK).join(late_med, KEY, "inner"), KEY, BLOCK)
         out["Numero_de_Pagamentos_Atrasados"] = F.when(
             key_ok, to_nullable_int(F.coalesce(F.col("_r_late"), F.col("_d_late"), F.lit(0.0)))
         ).otherwise(F.lit(0).cast("long"))

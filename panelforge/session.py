@@ -9,6 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+LARGEST_METHOD = "spark.sql.codegen.hugeMethodLimit"
 
 # Settings every job here is planned for.  Adaptive execution re-plans joins at
 # runtime (a side measured below the broadcast threshold is broadcast, bigger
@@ -27,6 +28,8 @@ RECOMMENDED_CONF = {
     # Exchanges start with many partitions, which adaptive execution merges to a good
     # size, so that a task reads no more when the tables grow.
     FIRST_PARTITIONS: "400",
+    # The JVM never compiles longer methods, which parsing many columns at once would give.
+    LARGEST_METHOD: "8000",
 }
 
 
