@@ -47,7 +47,8 @@ def silver_as_of(raw: DataFrame, updates: DataFrame, day: datetime.date) -> Data
     """
     known = updates.where(F.col("sent_at") < F.lit(day + datetime.timedelta(days=1)).cast("timestamp_ntz"))
     # Personal data and facts both read the cleaned rows.
-    return personal_banking_join(stored(clean_panel(apply_raw_updates(raw, known).drop("update_id")), "as-of"))
+    rows = stored(apply_raw_updates(raw, known).drop("update_id"), "known-rows")
+    return personal_banking_join(stored(clean_panel(rows), "as-of"))
 
 
 def _month_index(moment: str) -> Column:

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from panelforge.operators.blocks import DEFAULT_BLOCK_ROWS, attach_per_key, partition_by_block, with_block
 from panelforge.operators.model import dimension_fact_join
 from panelforge.plans.credit import KEY, clean_panel
 from panelforge.plans.layers import (
@@ -33,26 +32,23 @@ def touched_customers(updates: DataFrame) -> DataFrame:
     return distinct_messages(updates).select(KEY).distinct()
 
 
-def rows_of(df: DataFrame, customers: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """Raw rows of the given customers, matched through arrival blocks (no hot key)."""
-    tagged = partition_by_block(with_block(df, "line_no", block_rows))
-    hit = attach_per_key(tagged, customers.withColumn("_hit", F.lit(True)), KEY)
-    nameless = not customers.where(F.col(KEY).isNull()).isEmpty()
-    return hit.where(F.col("_hit") | (F.col(KEY).isNull() & F.lit(nameless))).drop("_hit", "_blk")
+def rows_of(df: DataFrame, customers: DataFrame) -> DataFrame:
+    """Raw rows of the given customers; a null stands for the rows without one."""
+    return df.join(customers, df[KEY].eqNullSafe(customers[KEY]), "left_semi")
 
 
-def corrected_rows(raw: DataFrame, updates: DataFrame, customers: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+def corrected_rows(raw: DataFrame, updates: DataFrame, customers: DataFrame) -> DataFrame:
     """Raw rows of the given customers with their corrections applied; other customers' rows take no part."""
-    messages = null_missing_tokens(updates)
-    named = messages.join(customers, messages[KEY].eqNullSafe(customers[KEY]), "left_semi")
-    return apply_raw_updates(rows_of(raw, customers, block_rows), named, block_rows).drop("update_id")
+    named = rows_of(null_missing_tokens(updates), customers)
+    # The cleaning reads its rows several times.
+    return stored(apply_raw_updates(rows_of(raw, customers), named).drop("update_id"), "corrected")
 
 
-def recompute_touched(raw: DataFrame, updates: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS):
+def recompute_touched(raw: DataFrame, updates: DataFrame, block_rows: int | None = None):
     """(touched ids, bronze before the corrections, bronze after) for touched customers only."""
-    touched = touched_customers(updates)
-    before = clean_panel(rows_of(raw, touched, block_rows), PROFILE, block_rows)
-    after = clean_panel(corrected_rows(raw, updates, touched, block_rows), PROFILE, block_rows)
+    touched = stored(touched_customers(updates), "touched")
+    before = clean_panel(rows_of(raw, touched), PROFILE, block_rows)
+    after = clean_panel(corrected_rows(raw, updates, touched), PROFILE, block_rows)
     return touched, before, after
 
 
@@ -76,7 +72,7 @@ def personal_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def personal_changes_after_updates(raw: DataFrame, updates: DataFrame,
-                                   block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                                   block_rows: int | None = None) -> DataFrame:
     """Personal-table rows the correction feed adds, removes or changes."""
     _, before, after = recompute_touched(raw, updates, block_rows)
     return personal_changes(personal_table(before), personal_table(after))
@@ -86,7 +82,7 @@ def _silver(bronze: DataFrame) -> dict[str, DataFrame]:
     return {BANKING_TABLE: banking_table(bronze), PERSONAL_TABLE: personal_table(bronze)}
 
 
-def start_silver(raw: DataFrame, root: str, buckets: int = BUCKETS, block_rows: int = DEFAULT_BLOCK_ROWS) -> list[Row]:
+def start_silver(raw: DataFrame, root: str, buckets: int = BUCKETS, block_rows: int | None = None) -> list[Row]:
     """The current version of the bucketed silver tables under ``root``, which the first call fills from the raw rows."""
     spark = raw.sparkSession
     version = current_version(spark, root)
@@ -97,7 +93,7 @@ def start_silver(raw: DataFrame, root: str, buckets: int = BUCKETS, block_rows:
 
 
 def recompute_customers(raw: DataFrame, updates: DataFrame, touched: DataFrame, root: str, version: list[Row], mark: int,
-                        block_rows: int = DEFAULT_BLOCK_ROWS) -> tuple[list[Row], set[int]]:
+                        block_rows: int | None = None) -> tuple[list[Row], set[int]]:
     """Clean the touched customers again, with all their corrections, and replace their buckets.
 
     ``mark`` is kept with the new version: it says how far the feed has been applied.
@@ -105,7 +101,7 @@ def recompute_customers(raw: DataFrame, updates: DataFrame, touched: DataFrame,
     """
     spark, buckets = raw.sparkSession, len(version)
     changed = {r[0] for r in touched.select(bucket_of(KEY, buckets)).distinct().collect()}
-    after = _silver(stored(clean_panel(corrected_rows(raw, updates, touched, block_rows), PROFILE, block_rows), "recomputed"))
+    after = _silver(stored(clean_panel(corrected_rows(raw, updates, touched), PROFILE, block_rows), "recomputed"))
     old = [v for v in version if v["bucket"] in changed]
     tables = {}
     for name, ddl in ((BANKING_TABLE, BANKING_DDL), (PERSONAL_TABLE, PERSONAL_DDL)):
@@ -116,7 +112,7 @@ def recompute_customers(raw: DataFrame, updates: DataFrame, touched: DataFrame,
 
 
 def refresh_silver(raw: DataFrame, updates: DataFrame, root: str, buckets: int = BUCKETS,
-                   block_rows: int = DEFAULT_BLOCK_ROWS) -> tuple[list[Row], set[int]]:
+                   block_rows: int | None = None) -> tuple[list[Row], set[int]]:
     """Bring the bucketed silver tables under ``root`` up to date with the corrections.
 
     The first run stores both tables from the raw rows.  Every run then takes the
