@@ -228,8 +228,7 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_differences(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = raw_rows(spark, data_dir)
-    return audits.profile_differences(_clean_panel(raw, "as_coded"), _clean_panel(raw, "as_documented"))
+    return audits.profile_differences(raw_rows(spark, data_dir))
 
 
 def duplicate_customer_months(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from panelforge.functions.text import WHITESPACE
 from panelforge.operators.blocks import DEFAULT_BLOCK_ROWS, attach_per_key, auto_block_rows, partition_by_block, with_block
 from panelforge.operators.scan import Scan, scan_columns
 from panelforge.plans.credit import (
-    BRONZE_COLUMNS, KEY, VARYING, bronze_columns, parse_fields, prepare,
+    BRONZE_COLUMNS, KEY, PROFILES, VARYING, bronze_columns, bronze_frames, parse_fields, prepare,
 )
 from panelforge.sources.extracts import RAW_FIELDS
 
@@ -68,14 +70,20 @@ def raw_column_profile(raw: DataFrame) -> DataFrame:
                                                            ("rows", "nulls", "distinct", "padded", "max_chars")])
 
 
-def profile_differences(coded: DataFrame, documented: DataFrame) -> DataFrame:
-    """Rows per bronze column where the two cleanings disagree (null-safe)."""
-    cols = [n for n, _ in BRONZE_COLUMNS if n not in ("src", "line_no")]
-    a = coded.select("src", "line_no", *[F.col(c).alias(f"a_{c}") for c in cols])
-    b = documented.select("src", "line_no", *[F.col(c).alias(f"b_{c}") for c in cols])
-    j = a.join(b, ["src", "line_no"], "full")
-    counts = j.agg(*[F.count_if(~F.col(f"a_{c}").eqNullSafe(F.col(f"b_{c}"))).alias(c) for c in cols])
-    return _unpivot(counts, [], cols, "column", "differing").select("column", F.col("differing").cast("long"))
+def profile_differences(raw: DataFrame, block_rows: int | None = None) -> DataFrame:
+    """Rows per bronze column where the two cleanings disagree (null-safe).
+
+    Both cleanings leave a customer's rows in one place, so these are compared there and not exchanged again.
+    """
+    types = {n: t for n, t in BRONZE_COLUMNS if n not in ("src", "line_no")}
+    counts = []
+    for (coded, place), (documented, _) in zip(*[bronze_frames(raw, p, None, block_rows) for p in PROFILES]):
+        a, b = (df.select(*place, *[F.col(c).cast(t).alias(f"{side}_{c}") for c, t in types.items()])
+                for side, df in (("a", coded), ("b", documented)))
+        counts.append(a.join(b, place, "full").agg(
+            *[F.count_if(~F.col(f"a_{c}").eqNullSafe(F.col(f"b_{c}"))).alias(c) for c in types]))
+    total = reduce(DataFrame.unionByName, counts).agg(*[F.sum(c).alias(c) for c in types])
+    return _unpivot(total, [], list(types), "column", "differing").select("column", F.col("differing").cast("long"))
 
 
 def duplicate_customer_months(raw: DataFrame) -> DataFrame:

@@ -304,14 +304,13 @@ def _next_in_table(frames: list[DataFrame], fill_cols: dict[str, str]) -> DataFr
     return stored(found.where(gap).select(KEY, "src", "line_no", *[f"_n_{k}" for k in fill_cols]), "gaps")
 
 
-def bronze_columns(raw: DataFrame, profile: str = "as_coded", parts=None,
-                   block_rows: int | None = None) -> DataFrame:
-    """The cleaning, limited to the stages in ``parts`` (all by default).
+def bronze_frames(raw: DataFrame, profile: str = "as_coded", parts=None,
+                  block_rows: int | None = None) -> list[tuple[DataFrame, list[str]]]:
+    """The cleaned rows in up to three frames, each with the columns that find one of its rows.
 
-    Returns the placing columns, the parsed values and the output columns of the chosen
-    stages (see ``STAGES``).  The rows are exchanged once, by customer, and settled in
-    windows.  Customers with too many rows for a window, such as a placeholder id, are
-    settled through arrival blocks instead.
+    The rows are exchanged once, by customer, and settled in windows.  Customers with too
+    many rows for a window, such as a placeholder id, are settled through arrival blocks
+    instead.  The same raw rows are split in the same way under both profiles.
     """
     _check_profile(profile)
     documented = profile == "as_documented"
@@ -342,8 +341,19 @@ def bronze_columns(raw: DataFrame, profile: str = "as_coded", parts=None,
         if _needs(parts, "late"):
             df = df.withColumn("_r_late", null_out_of_range(F.col("_g_late"), *LATE_RANGE))
             df = medians_of(df)
-        done.append(_outputs(df, parts, documented))
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), done)
+        done.append((_outputs(df, parts, documented), place))
+    return done
+
+
+def bronze_columns(raw: DataFrame, profile: str = "as_coded", parts=None,
+                   block_rows: int | None = None) -> DataFrame:
+    """The cleaning, limited to the stages in ``parts`` (all by default).
+
+    Returns the placing columns, the parsed values and the output columns of the chosen
+    stages (see ``STAGES``).
+    """
+    frames = [df for df, _ in bronze_frames(raw, profile, parts, block_rows)]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
 def _outputs(df: DataFrame, parts: set[str], documented: bool) -> DataFrame:
