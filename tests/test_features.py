@@ -44,3 +44,10 @@ def test_refreshing_the_same_rows_changes_nothing(spark, data_root, tmp_path):
     again = layers.refresh_changes(spark, raw, str(tmp_path)).collect()
     assert {r["table"]: r.rows_after for r in again} == {t: r.rows_after for t, r in first.items()}
     assert next(r for r in again if r["table"] == "bronze").removed >= raw.count()
+
+
+def test_compared_rows_are_kept_as_short_digests(spark):
+    rows = spark.createDataFrame([(None, "a", 0.0), ("a", None, 0.0), ("a", None, -0.0), ("a" * 999, "", None)], "x string, y string, z double")
+    found = [bytes(r[0]) for r in layers.row_digests(rows).collect()]
+    assert [len(d) for d in found] == [16] * 4
+    assert found[1] == found[2] and len(set(found)) == 3
