@@ -22,7 +22,7 @@ from panelforge.operators.group_transform import Streamed, group_transform as _g
 from panelforge.plans import audits, features, gapless, history, identity, layers, refresh, reports, scoring, updates
 from panelforge.plans.checks import invariant_violations
 from panelforge.plans.credit import BRONZE_DDL, clean_panel as _clean_panel, stage_columns
-from panelforge.session import FIRST_PARTITIONS, LARGEST_METHOD, RECOMMENDED_CONF, stored, work_root
+from panelforge.session import LARGEST_METHOD, RECOMMENDED_CONF, TASK_SIZES, stored, work_root
 from panelforge.sources.extracts import ingest_extracts
 from panelforge.sources.layers import read_layer, write_layer
 from panelforge.streaming import silver as stream_silver, updates as stream_updates
@@ -32,8 +32,8 @@ LOG = logging.getLogger("panelforge")
 
 
 def prepare_session(spark: SparkSession) -> None:
-    """Settings the credit plans are shaped for (co-partitioned context joins, exchanges that fit the data)."""
-    for name in ("spark.sql.requireAllClusterKeysForCoPartition", FIRST_PARTITIONS, LARGEST_METHOD):
+    """Settings the credit plans are shaped for (co-partitioned context joins, tasks of bounded size)."""
+    for name in ("spark.sql.requireAllClusterKeysForCoPartition", LARGEST_METHOD, *TASK_SIZES):
         spark.conf.set(name, RECOMMENDED_CONF[name])
 
 

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 LARGEST_METHOD = "spark.sql.codegen.hugeMethodLimit"
+# Settings that bound what one task reads and sorts, and the size of stored tables.
+TASK_SIZES = (FIRST_PARTITIONS, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.files.maxPartitionBytes",
+              "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "spark.sql.parquet.compression.codec")
 
 # Settings every job here is planned for.  Adaptive execution re-plans joins at
 # runtime (a side measured below the broadcast threshold is broadcast, bigger
@@ -27,7 +30,12 @@ RECOMMENDED_CONF = {
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
     # Exchanges start with many partitions, which adaptive execution merges to a good
     # size, so that a task reads no more when the tables grow.
-    FIRST_PARTITIONS: "400",
+    FIRST_PARTITIONS: "1000",
+    # Wide rows take many times their compressed size in memory: tasks this small sort them without spilling.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.parquet.compression.codec": "zstd",
     # The JVM never compiles longer methods, which parsing many columns at once would give.
     LARGEST_METHOD: "8000",
 }
