@@ -56,7 +56,8 @@ def numbered_records(files: DataFrame, fields: list[Column], name: str = "line_n
     blocks = read.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_at").alias("_first"))
     before = F.sum("_n").over(Window.orderBy("_file", "_block")) - F.col("_n")
     starts = blocks.select("_file", "_block", (before - F.col("_first") + 1).alias("_shift"))
-    return read.join(starts, ["_file", "_block"]).withColumn(name, F.col("_at") + F.col("_shift")).drop("_file", "_block", "_at", "_shift")
+    # The broadcast has one row for each block; without it, all records of large tables would be exchanged.
+    return read.join(F.broadcast(starts), ["_file", "_block"]).withColumn(name, F.col("_at") + F.col("_shift")).drop("_file", "_block", "_at", "_shift")
 
 
 def read_extract(spark: SparkSession, path: str, with_label: bool = True,
