@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelforge.functions.codes import MONTHS
@@ -23,9 +23,11 @@ def complete_months(raw: DataFrame) -> DataFrame:
     Rows without a known customer or a readable month are left out.
     """
     linked = relink_lost_customers(raw).where(F.col("link").isin("kept", "relinked") & F.col("month").isin(*MONTHS))
-    row = F.struct("src", "line_no", *[f for f in RAW_FIELDS if f not in (KEY, "month")])
-    best = F.max_by(row, F.struct(F.col("link") == "kept", "src", "line_no")).alias("_row")
-    rows = stored(linked.groupBy(KEY, "month").agg(best).select(KEY, "month", "_row.*", F.lit(True).alias("delivered")), "customer-months")
+    # Ranked rows travel as they are; an aggregate would carry each one a second time as its value.
+    latest = Window.partitionBy(KEY, "month").orderBy((F.col("link") == "kept").desc(), F.desc("src"), F.desc("line_no"))
+    best = linked.withColumn("_rank", F.row_number().over(latest)).where("_rank = 1")
+    rows = stored(best.select(KEY, "month", "src", "line_no", *[f for f in RAW_FIELDS if f not in (KEY, "month")],
+                              F.lit(True).alias("delivered")), "customer-months")
     held = rows.groupBy(KEY).agg(F.collect_set("month").alias("held"), F.min("line_no").alias("line_no"))
     missing = F.array_except(F.array(*map(F.lit, MONTHS)), "held")
     added = held.select(KEY, F.explode(missing).alias("month"), "line_no", F.lit(ADDED).alias("src"), F.lit(False).alias("delivered"))
