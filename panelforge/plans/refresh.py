@@ -18,7 +18,7 @@ from panelforge.plans.layers import (
     BANKING_COLUMNS, BANKING_DDL, BANKING_TABLE, CUSTOMER, PERSONAL_COLUMNS, PERSONAL_DDL, PERSONAL_TABLE,
     banking_table, personal_table,
 )
-from panelforge.plans.updates import apply_raw_updates, distinct_messages
+from panelforge.plans.updates import apply_customer_updates, distinct_messages
 from panelforge.session import stored
 from panelforge.sources.buckets import bucket_of, current_version, read_buckets, replace_buckets
 from panelforge.sources.extracts import null_missing_tokens
@@ -41,7 +41,7 @@ def corrected_rows(raw: DataFrame, updates: DataFrame, customers: DataFrame) ->
     """Raw rows of the given customers with their corrections applied; other customers' rows take no part."""
     named = rows_of(null_missing_tokens(updates), customers)
     # The cleaning reads its rows several times.
-    return stored(apply_raw_updates(rows_of(raw, customers), named).drop("update_id"), "corrected")
+    return stored(apply_customer_updates(raw, named, customers).drop("update_id"), "corrected")
 
 
 def recompute_touched(raw: DataFrame, updates: DataFrame, block_rows: int | None = None):

@@ -1,5 +1,6 @@
 """Correction feed: upserts are idempotent and refreshes touch only named customers."""
 
+import datetime
 import os
 
 import pytest
@@ -10,6 +11,7 @@ from panelforge.plans import refresh, updates
 from panelforge.plans.layers import BANKING_DDL
 from panelforge.plans.refresh import personal_changes
 from panelforge.sources.buckets import current_version, read_buckets
+from panelforge.sources.extracts import RAW_FIELDS
 
 
 def test_reapplying_the_feed_changes_nothing(spark, data_root):
@@ -22,6 +24,27 @@ def test_reapplying_the_feed_changes_nothing(spark, data_root):
     assert a == b
 
 
+def test_rows_of_corrected_customers_are_exchanged_once(spark):
+    # Made-up rows for the test: repeated months, months and customers that are missing.
+    def table(places, rows):
+        names = [*places, "customer_id", "month", "name"]
+        found = spark.createDataFrame(rows, ", ".join(f"{n} {places.get(n, 'string')}" for n in names))
+        return found.withColumns({f: F.lit(None).cast("string") for f in RAW_FIELDS if f not in names})
+
+    raw = table({"src": "int", "line_no": "bigint"}, [
+        (1, 1, "a", "May", "x"), (0, 1, "a", "May", "y"), (1, 2, "a", None, "z"), (1, 3, "a", "June", "v"),
+        (1, 4, "b", "May", "w"), (1, 5, None, "May", "u"), (1, 6, None, None, "t")])
+    feed = table({"update_id": "bigint", "sent_at": "timestamp_ntz"}, [
+        (n, datetime.datetime(2026, 1, n), *row) for n, row in enumerate([
+            ("a", "May", "old"), ("a", "May", "new"), ("a", "July", "added"), ("a", None, "no month"), (None, "May", "nobody")], 1)])
+    every = updates.apply_raw_updates(raw, feed)
+    for ids in (["a"], ["a", None], [None]):
+        customers = spark.createDataFrame([(i,) for i in ids], "customer_id string")
+        got = updates.apply_customer_updates(raw, refresh.rows_of(feed, customers), customers)
+        assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, refresh.rows_of(every, customers).collect()), key=str)
+        assert got._jdf.queryExecution().sparkPlan().toString().count("SortMergeJoin [customer_id") == 1
+
+
 def test_untouched_customers_keep_their_rows(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     raw, feed = jobs.raw_rows(spark, folder), jobs.update_rows(spark, folder)
